@@ -23,3 +23,14 @@ def parse_instant(text: Column | str) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     return F.try_to_timestamp(col, F.lit(ISO_INSTANT_PATTERN))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(86400)).cast("int"))
+
+
+def utc_month(ts: Column | str) -> Column:
+    """The first day of the UTC calendar month of an instant."""
+    return F.trunc(utc_day(ts), "month")

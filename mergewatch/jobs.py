@@ -15,8 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mergewatch.functions.filters import apply_filters
 from mergewatch.operators import listings, reviews, statuses
-from mergewatch.plans import facts
+from mergewatch.plans import facts, report_views, summaries
+from mergewatch.session import scratch_path
+from mergewatch.sources import sinks
 from mergewatch.sources.tables import read_crawl, read_table
 
 
@@ -135,3 +138,174 @@ def build_pr_facts(spark: SparkSession, root: str, org: str | None = None) -> Da
 def compliance_report(spark: SparkSession, root: str, org: str | None = None) -> DataFrame:
     """The 14-column compliance report, newest merge first."""
     return facts.newest_first(facts.compliance_report(read_crawl(spark, root), org))
+
+
+def _report(spark: SparkSession, root: str, org: str | None = None) -> DataFrame:
+    return facts.compliance_report(read_crawl(spark, root), org)
+
+
+def newest_first(spark: SparkSession, root: str) -> DataFrame:
+    """The report ordered by merge time, latest first."""
+    return facts.newest_first(_report(spark, root))
+
+
+def latest_merges(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Preview of the ``n`` most recent merges (the report's first page)."""
+    return facts.latest_merges(_report(spark, root), n)
+
+
+def filtered_report(
+    spark: SparkSession, root: str, org: str | None = None, **options
+) -> DataFrame:
+    """The report of one organisation (or all), restricted by the filter options.
+
+    Options: ``start_date``, ``end_date`` (``YYYY-MM-DD``, UTC days, both
+    inclusive), ``passed_CR``, ``PR_merged``, ``author``, ``repo``,
+    ``passed_checks``, ``is_compliant``; see ``mergewatch.functions.filters``.
+    """
+    return facts.newest_first(apply_filters(_report(spark, root, org), **options))
+
+
+def passed_code_review(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows that passed code review (approved, with checks)."""
+    return filtered_report(spark, root, passed_CR=True)
+
+
+def passed_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows whose head-commit checks passed; PRs without checks excluded."""
+    return filtered_report(spark, root, passed_checks=True)
+
+
+def compliant_only(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows that are compliant."""
+    return filtered_report(spark, root, is_compliant=True)
+
+
+def by_author(spark: SparkSession, root: str, author: str) -> DataFrame:
+    """Report rows of one author login, ignoring case."""
+    return filtered_report(spark, root, author=author)
+
+
+def by_repo_text(spark: SparkSession, root: str, text: str) -> DataFrame:
+    """Report rows whose repository name contains ``text`` (literal, ignoring case)."""
+    return filtered_report(spark, root, repo=text)
+
+
+def merged_since(spark: SparkSession, root: str, start_date: str) -> DataFrame:
+    """Report rows merged on or after a UTC day."""
+    return filtered_report(spark, root, start_date=start_date)
+
+
+def merged_until(spark: SparkSession, root: str, end_date: str) -> DataFrame:
+    """Report rows merged on or before a UTC day, the whole day included."""
+    return filtered_report(spark, root, end_date=end_date)
+
+
+def org_report(spark: SparkSession, root: str, org: str) -> DataFrame:
+    """The report of one organisation, as requested in the crawl."""
+    return filtered_report(spark, root, org=org)
+
+
+def audit_window_noncompliant(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+    """Merged PRs of a period that were not compliant, those without checks included."""
+    return facts.newest_first(
+        report_views.audit_window_noncompliant(_report(spark, root), start, end)
+    )
+
+
+def write_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the report as Parquet at ``path`` (replacing it) and read it back.
+
+    Without a path, a fresh folder under the session's checkpoint root is used.
+    """
+    path = path or scratch_path(spark, "report")
+    sinks.write_report(_report(spark, root), path)
+    return spark.read.parquet(path)
+
+
+def run_compliance_report(
+    spark: SparkSession,
+    root: str,
+    output_path: str,
+    org: str | None = None,
+    show_rows: int = 20,
+    **options,
+) -> DataFrame:
+    """The audit as a batch job: report, filters, preview, Parquet.
+
+    Prints the first ``show_rows`` rows and overwrites ``output_path``.
+    Returns the written report.
+    """
+    report = apply_filters(_report(spark, root, org), **options)
+    if show_rows:
+        facts.latest_merges(report, show_rows).show(show_rows, truncate=False)
+    sinks.write_report(report, output_path)
+    return spark.read.parquet(output_path)
+
+
+# Summaries -----------------------------------------------------------------
+
+
+def compliance_by_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts and compliant share per repository."""
+    return summaries.compliance_by_repo(_report(spark, root))
+
+
+def compliance_by_author(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts per author."""
+    return summaries.compliance_by_author(_report(spark, root))
+
+
+def compliance_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts per UTC month."""
+    return summaries.compliance_by_month(_report(spark, root))
+
+
+def compliance_by_org(spark: SparkSession, root: str) -> DataFrame:
+    """Organisation summary with unknown evidence apart from negative evidence."""
+    return summaries.compliance_by_org(_report(spark, root))
+
+
+def daily_merge_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Merged and compliant PRs per UTC day."""
+    return summaries.daily_merge_counts(_report(spark, root))
+
+
+def merges_without_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Merged PRs without check evidence, with the reason."""
+    return summaries.merges_without_checks(_report(spark, root))
+
+
+def evidence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Merged PRs whose evidence must be fetched again."""
+    return summaries.evidence_gaps(facts.build_pr_facts(read_crawl(spark, root)))
+
+
+def unapproved_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Merged PRs without approval or with an unknown approval count."""
+    return summaries.unapproved_merges(_report(spark, root))
+
+
+def top_noncompliant_repos(spark: SparkSession, root: str) -> DataFrame:
+    """The ten repositories with the most non-compliant merges."""
+    return summaries.top_noncompliant_repos(_report(spark, root))
+
+
+def latest_merges_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    """The three latest merges of each repository."""
+    return summaries.latest_merges_per_repo(_report(spark, root))
+
+
+def approx_distinct_reviewers_by_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reviewers per repository."""
+    return summaries.approx_distinct_reviewers_by_repo(_t(spark, root, "pr_reviews"))
+
+
+def approx_authors_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct merging authors per UTC month."""
+    return summaries.approx_authors_by_month(_report(spark, root))
+
+
+def approx_median_approvers_by_org(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median approvals per merged PR, per organisation."""
+    return summaries.approx_median_approvers_by_org(_report(spark, root))
