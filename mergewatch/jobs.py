@@ -15,11 +15,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from mergewatch.functions.filters import apply_filters
+from mergewatch.operators import documents as docops
 from mergewatch.operators import listings, reviews, statuses
-from mergewatch.plans import facts, report_views, summaries
-from mergewatch.session import scratch_path
+from mergewatch.plans import documents_report, extract, facts, report_views, summaries
+from mergewatch.schemas import FACT_COLUMNS
+from mergewatch.session import materialize, scratch_path
+from mergewatch.sources import documents as docstore
 from mergewatch.sources import sinks
+from mergewatch.streaming.upsert import UpsertTable
 from mergewatch.sources.tables import read_crawl, read_table
 
 
@@ -309,3 +315,151 @@ def approx_authors_by_month(spark: SparkSession, root: str) -> DataFrame:
 def approx_median_approvers_by_org(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median approvals per merged PR, per organisation."""
     return summaries.approx_median_approvers_by_org(_report(spark, root))
+
+
+# Documents -----------------------------------------------------------------
+
+
+def _archive(spark: SparkSession, root: str) -> DataFrame:
+    return docstore.read_document_archive(spark, root)
+
+
+def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Archived documents as one flat row per PR element."""
+    return docops.flatten_documents(_archive(spark, root))
+
+
+def passed_cr_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Code-review verdict of each documented PR."""
+    return documents_report.passed_cr_verdict(_archive(spark, root))
+
+
+def compliance_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Compliance verdict of each documented PR."""
+    return documents_report.compliance_verdict(_archive(spark, root))
+
+
+def transform_documents_report(spark: SparkSession, root: str, org: str | None = None) -> DataFrame:
+    """The report of the archived documents (of one organisation), newest merge first."""
+    docs = _archive(spark, root)
+    if org is not None:
+        docs = docs.filter(F.col("org") == org)
+    return facts.newest_first(documents_report.document_report(docs))
+
+
+def documents_with_merge_time(spark: SparkSession, root: str) -> DataFrame:
+    """Document report rows that carry a merge time."""
+    return facts.newest_first(
+        apply_filters(documents_report.document_report(_archive(spark, root)), PR_merged=True)
+    )
+
+
+def transform_documents_filtered(
+    spark: SparkSession, root: str, path: str | None = None, **options
+) -> DataFrame:
+    """The document report restricted by filter options, written as Parquet and read back."""
+    report = apply_filters(documents_report.document_report(_archive(spark, root)), **options)
+    path = path or scratch_path(spark, "document-report")
+    sinks.write_report(report, path)
+    return spark.read.parquet(path)
+
+
+def run_document_report(
+    spark: SparkSession,
+    documents_root: str,
+    output_path: str,
+    org: str | None = None,
+    show_rows: int = 20,
+    strict: bool = False,
+    **options,
+) -> DataFrame:
+    """The document transform as a batch job over a folder of JSON documents.
+
+    Reads ``documents_root`` (only ``org``'s folder when given) with the fixed
+    schema, flattens, adds the verdicts, filters, prints the first rows and
+    overwrites ``output_path`` with Parquet, newest merge first.
+    """
+    docs = docstore.read_documents(spark, documents_root, org=org, strict=strict)
+    report = apply_filters(documents_report.document_report(docs), **options)
+    if show_rows:
+        facts.latest_merges(report, show_rows).show(show_rows, truncate=False)
+    sinks.write_report(report, output_path)
+    return spark.read.parquet(output_path)
+
+
+def read_org(spark: SparkSession, documents_root: str, org: str, strict: bool = False) -> DataFrame:
+    """Flattened PRs of one organisation's document folder; other folders are not read."""
+    return docops.flatten_documents(docstore.read_documents(spark, documents_root, org, strict))
+
+
+def nest_by_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Each repository's merged-PR facts as one document, returned one row per element."""
+    docs = extract.documents_from_facts(facts.build_pr_facts(read_crawl(spark, root)))
+    return extract.flat_documents(docs)
+
+
+def write_documents(spark: SparkSession, root: str, documents_root: str | None = None) -> DataFrame:
+    """Write one JSON document per repository with merged PRs and read the folders back.
+
+    Without ``documents_root`` a fresh folder under the checkpoint root is used.
+    """
+    documents_root = documents_root or scratch_path(spark, "documents")
+    docs = materialize(extract.documents_from_facts(facts.build_pr_facts(read_crawl(spark, root))))
+    docstore.write_documents(docs, documents_root)
+    return extract.flat_documents(docstore.read_documents(spark, documents_root))
+
+
+def documents_round_trip(
+    spark: SparkSession, root: str, documents_root: str | None = None
+) -> DataFrame:
+    """Write every archived document as its own JSON file, read all back, flatten.
+
+    Output has ``elements`` (array length) and ``pos``; a document with a null
+    or empty array still gives one row, with null ``pos`` and fields.
+    """
+    documents_root = documents_root or scratch_path(spark, "documents")
+    docstore.write_documents(_archive(spark, root), documents_root)
+    back = docstore.read_documents(spark, documents_root)
+    return back.select(
+        "org",
+        "repo",
+        F.size("pull_requests").cast("int").alias("elements"),
+        F.posexplode_outer("pull_requests").alias("_pos", "_e"),
+    ).select(
+        "org",
+        "repo",
+        "elements",
+        (F.col("_pos") + 1).cast("int").alias("pos"),
+        *[F.col("_e")[c].alias(c) for c in FACT_COLUMNS],
+    )
+
+
+def merge_documents_by_pr(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Upsert archived document elements into a per-PR table and return its current rows.
+
+    The latest-written document wins; re-applying documents changes nothing.
+    """
+    table = UpsertTable(
+        spark, table_path or scratch_path(spark, "prs-by-document"), ["pr_id"], ["written_at", "source_repo"]
+    )
+    table.apply(docops.merge_documents_by_pr(_archive(spark, root)), batch_id=0)
+    return table.current()
+
+
+def document_pr_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """PRs held by more than one archived document."""
+    return docops.document_pr_conflicts(_archive(spark, root))
+
+
+def validate_documents(
+    spark: SparkSession, root: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """Quarantine document elements lacking an id, a repository or a merge time.
+
+    Writes the bad elements (with their document's org and repo) to
+    ``quarantine_path`` and returns the quarantine table; the valid elements
+    are ``mergewatch.operators.documents.valid_elements``.
+    """
+    quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
+    docops.invalid_elements(_archive(spark, root)).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)

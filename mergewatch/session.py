@@ -55,3 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/mergewatch/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Store ``df`` in the checkpoint folder and cut its lineage.
+
+    Used before a result is read several times (for example once per
+    organisation being written), so that it is computed once and a lost
+    executor does not force a recomputation from the sources.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/mergewatch-rdd")
+    return df.checkpoint(eager=True)
