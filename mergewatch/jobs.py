@@ -24,7 +24,7 @@ from mergewatch.plans import documents_report, extract, facts, report_views, sum
 from mergewatch.schemas import FACT_COLUMNS
 from mergewatch.session import materialize, scratch_path
 from mergewatch.sources import documents as docstore
-from mergewatch.sources import sinks
+from mergewatch.sources import payloads, sinks
 from mergewatch.streaming.upsert import UpsertTable
 from mergewatch.sources.tables import read_crawl, read_table
 
@@ -463,3 +463,94 @@ def validate_documents(
     quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
     docops.invalid_elements(_archive(spark, root)).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
+
+
+# Stored API responses --------------------------------------------------------
+
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "api_responses")
+
+
+def valid_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Responses a crawl may use: list pages before their list's first failed or empty page."""
+    return payloads.valid_pages(_responses(spark, root))
+
+
+def scan_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories listed on the kept repository pages."""
+    return payloads.scan_repos(_responses(spark, root))
+
+
+def scan_pulls(spark: SparkSession, root: str) -> DataFrame:
+    """PRs listed on the kept PR pages."""
+    return payloads.scan_pulls(_responses(spark, root))
+
+
+def scan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews in successful review responses."""
+    return payloads.scan_reviews(_responses(spark, root))
+
+
+def review_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per PR, whether its reviews could be fetched."""
+    return payloads.review_fetch_outcomes(_responses(spark, root))
+
+
+def scan_commit_status(spark: SparkSession, root: str) -> DataFrame:
+    """Combined state and check count of each status response."""
+    return payloads.scan_commit_status(_responses(spark, root))
+
+
+def fetch_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Every failed API request with its request key."""
+    return payloads.fetch_failures(_responses(spark, root))
+
+
+def malformed_bodies(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Quarantine successful responses whose body is unusable; returns the quarantine table.
+
+    The other responses continue unchanged (``payloads.usable_responses``).
+    """
+    quarantine_path = quarantine_path or scratch_path(spark, "malformed-bodies")
+    payloads.malformed_bodies(_responses(spark, root)).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+def extract_org_documents(
+    spark: SparkSession,
+    root: str,
+    documents_root: str | None = None,
+    failures_path: str | None = None,
+) -> DataFrame:
+    """The extract step from stored pages: one JSON document per repository with merges.
+
+    Writes the documents under ``documents_root`` (each organisation's folder
+    replaced whole) and the crawl's failed requests to ``failures_path``;
+    returns the written documents read back, one row per element with ``pos``.
+    """
+    documents_root = documents_root or scratch_path(spark, "documents")
+    failures_path = failures_path or scratch_path(spark, "fetch-failures")
+    responses = _responses(spark, root)
+    docs = materialize(extract.documents_from_facts(extract.facts_from_responses(responses)))
+    docstore.write_documents(docs, documents_root)
+    payloads.fetch_failures(responses).write.mode("overwrite").parquet(failures_path)
+    return extract.flat_documents(docstore.read_documents(spark, documents_root))
+
+
+def compliance_report_from_responses(
+    spark: SparkSession,
+    root: str,
+    path: str | None = None,
+    failures_path: str | None = None,
+) -> DataFrame:
+    """End to end from stored pages to the report, written as Parquet and read back.
+
+    The crawl's failed requests are written to ``failures_path``.
+    """
+    path = path or scratch_path(spark, "report-from-responses")
+    failures_path = failures_path or scratch_path(spark, "fetch-failures")
+    responses = _responses(spark, root)
+    sinks.write_report(extract.report_from_responses(responses), path)
+    payloads.fetch_failures(responses).write.mode("overwrite").parquet(failures_path)
+    return spark.read.parquet(path)
