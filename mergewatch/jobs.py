@@ -141,6 +141,22 @@ def build_pr_facts(spark: SparkSession, root: str, org: str | None = None) -> Da
     return facts.build_pr_facts(read_crawl(spark, root), org)
 
 
+def join_approvals(spark: SparkSession, root: str) -> DataFrame:
+    """Every merged PR with its approval count (NULL when unknown)."""
+    prs = listings.merged_pulls(_t(spark, root, "pull_requests"))
+    counts = reviews.count_approvals(_t(spark, root, "pr_reviews"), _t(spark, root, "review_fetches"))
+    return facts.join_approvals(prs, counts).select("pr_id", "repo_id", "pr_number", "approvers")
+
+
+def join_commit_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every merged PR with the check flags of its head commit."""
+    prs = listings.merged_pulls(_t(spark, root, "pull_requests"))
+    flags = statuses.commit_check_flags(_t(spark, root, "commit_statuses"))
+    return facts.join_commit_status(prs, flags).select(
+        "pr_id", "repo_id", "head_sha", "has_checks", "CHECKS_PASSED"
+    )
+
+
 def compliance_report(spark: SparkSession, root: str, org: str | None = None) -> DataFrame:
     """The 14-column compliance report, newest merge first."""
     return facts.newest_first(facts.compliance_report(read_crawl(spark, root), org))

@@ -21,6 +21,7 @@ from mergewatch.functions.verdicts import with_verdicts
 from mergewatch.operators.joins import lookup_join
 from mergewatch.operators.listings import (
     CURRENT_LISTINGS_SQL,
+    MERGED_PULLS_SQL,
     merged_listings,
     repository_dimension,
 )
@@ -64,19 +65,35 @@ def build_pr_facts(crawl: Crawl, org: str | None = None) -> DataFrame:
         "head_sha",
     )
     facts = lookup_join(merged, repos, ["repo_id"])
-    facts = facts.join(count_approvals(reviews, fetches), ["repo_id", "pr_number"], "left")
-    flags = (
-        commit_check_flags(statuses)
-        .withColumnRenamed("sha", "head_sha")
-        .withColumn("_status_found", F.lit(True))
-    )
-    facts = facts.join(flags, ["repo_id", "head_sha"], "left")
+    facts = join_approvals(facts, count_approvals(reviews, fetches))
+    facts = join_commit_status(facts, commit_check_flags(statuses))
+    return facts.select(*FACT_COLUMNS)
+
+
+def join_approvals(prs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Attach ``approvers`` by ``(repo_id, pr_number)``; PRs without a count keep NULL.
+
+    ``counts`` has one row per PR (``count_approvals``), so the join never
+    multiplies rows. Both sides end up hash-partitioned on the PR key.
+    """
+    return prs.join(counts, ["repo_id", "pr_number"], "left")
+
+
+def join_commit_status(prs: DataFrame, flags: DataFrame) -> DataFrame:
+    """Attach ``has_checks`` and ``CHECKS_PASSED`` of each PR's head commit.
+
+    Matched on ``(repo_id, head_sha)``; a PR whose head commit has no status
+    row is treated as a failed fetch (no checks, ``'false'``). PRs sharing a
+    head commit each get its flags.
+    """
+    marked = flags.withColumnRenamed("sha", "head_sha").withColumn("_status_found", F.lit(True))
     found = F.col("_status_found").isNotNull()
-    return facts.select(
-        *FACT_COLUMNS[:-2],
-        F.when(found, F.col("has_checks")).otherwise(F.lit(False)).alias("has_checks"),
-        F.when(found, F.col("CHECKS_PASSED")).otherwise(F.lit("false")).alias("CHECKS_PASSED"),
-    )
+    joined = prs.join(marked, ["repo_id", "head_sha"], "left")
+    return joined.withColumn(
+        "has_checks", F.when(found, F.col("has_checks")).otherwise(F.lit(False))
+    ).withColumn(
+        "CHECKS_PASSED", F.when(found, F.col("CHECKS_PASSED")).otherwise(F.lit("false"))
+    ).drop("_status_found")
 
 
 def compliance_report(crawl: Crawl, org: str | None = None) -> DataFrame:
@@ -124,3 +141,16 @@ SELECT *,
             ELSE 'false' END AS is_compliant
 FROM ({BUILD_PR_FACTS_SQL})
 """
+
+JOIN_APPROVALS_SQL = f"""
+SELECT m.pr_id, m.repo_id, m.pr_number, a.approvers
+FROM ({MERGED_PULLS_SQL}) m
+LEFT JOIN ({COUNT_APPROVALS_SQL}) a ON a.repo_id = m.repo_id AND a.pr_number = m.pr_number
+"""
+
+JOIN_COMMIT_STATUS_SQL = f"""
+SELECT m.pr_id, m.repo_id, m.head_sha, coalesce(f.has_checks, false) AS has_checks,
+       CASE WHEN f.sha IS NULL THEN 'false' ELSE f.CHECKS_PASSED END AS CHECKS_PASSED
+FROM ({MERGED_PULLS_SQL}) m
+LEFT JOIN ({COMMIT_CHECK_FLAGS_SQL}) f ON f.repo_id = m.repo_id AND f.sha = m.head_sha
+"""
