@@ -115,6 +115,16 @@ def post_merge_approvals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def self_approved_only_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Merged PRs approved only by their own author."""
+    return reviews.self_approved_only_merges(_t(spark, root, "pr_reviews"), _t(spark, root, "pull_requests"))
+
+
+def review_turnaround_by_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from opening to first approval of merged PRs, per repository."""
+    return reviews.review_turnaround_by_repo(_t(spark, root, "pr_reviews"), _t(spark, root, "pull_requests"))
+
+
 # Statuses ------------------------------------------------------------------
 
 

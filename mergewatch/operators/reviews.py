@@ -156,6 +156,58 @@ def post_merge_approvals(pr_reviews: DataFrame, pull_requests: DataFrame) -> Dat
     )
 
 
+def self_approved_only_merges(pr_reviews: DataFrame, pull_requests: DataFrame) -> DataFrame:
+    """Merged PRs whose every approval came from the PR's own author (no second pair of eyes).
+
+    The approval count treats these PRs as approved; an auditor applying the
+    four-eyes rule does not. Logins compare ignoring case; an approval by a
+    deleted account (NULL login) is not the author's. ``approvals`` counts the
+    distinct approving reviews.
+    """
+    merged = merged_listings(pull_requests).select(
+        "pr_id", "repo_id", F.col("number").alias("pr_number"), F.col("author_login").alias("author")
+    )
+    approvals = _approvals(pr_reviews).select(*PR_KEY, "review_id", "reviewer_login").distinct()
+    joined = approvals.join(merged, PR_KEY, "inner")
+    by_author = F.coalesce(F.lower(F.col("reviewer_login")) == F.lower(F.col("author")), F.lit(False))
+    return (
+        joined.groupBy("pr_id", *PR_KEY, "author")
+        .agg(F.countDistinct("review_id").alias("approvals"), F.bool_and(by_author).alias("_only"))
+        .filter(F.col("_only"))
+        .drop("_only")
+    )
+
+
+def review_turnaround_by_repo(
+    pr_reviews: DataFrame, pull_requests: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Per repository: hours from opening a merged PR to its first approval, median and 90th percentile.
+
+    Over merged PRs with at least one approval that has a submission time;
+    ``prs`` is their number. Percentiles are approximate (rank error
+    1/``accuracy``), computed with mergeable sketches.
+    """
+    merged = merged_listings(pull_requests).select(
+        "pr_id", "repo_id", F.col("number").alias("pr_number"), "created_at"
+    )
+    first = (
+        _approvals(pr_reviews)
+        .filter(F.col("submitted_at").isNotNull())
+        .groupBy(*PR_KEY)
+        .agg(F.min("submitted_at").alias("first_approval"))
+    )
+    hours = (F.unix_micros("first_approval") - F.unix_micros("created_at")) / F.lit(3_600_000_000.0)
+    return (
+        merged.join(first, PR_KEY, "inner")
+        .groupBy("repo_id")
+        .agg(
+            F.count(F.lit(1)).alias("prs"),
+            F.percentile_approx(hours, 0.5, accuracy).alias("median_hours"),
+            F.percentile_approx(hours, 0.9, accuracy).alias("p90_hours"),
+        )
+    )
+
+
 # Reference SQL (DuckDB, over the landed tables as views), used by the tests.
 
 APPROVED_REVIEWS_SQL = """
@@ -222,3 +274,30 @@ FROM ({APPROVED_REVIEWS_SQL}) r JOIN ({_MERGED_WITH_AUTHOR_SQL}) m
   ON r.repo_id = m.repo_id AND r.pr_number = m.pr_number
 WHERE r.submitted_at > m.merged_at
 """
+
+SELF_APPROVED_ONLY_MERGES_SQL = f"""
+WITH merged AS (
+  SELECT pr_id, repo_id, number AS pr_number, author_login AS author
+  FROM ({CURRENT_LISTINGS_SQL}) WHERE is_closed AND merged_ts IS NOT NULL
+), approvals AS (
+  SELECT DISTINCT repo_id, pr_number, review_id, reviewer_login FROM pr_reviews WHERE state = 'APPROVED'
+)
+SELECT m.pr_id, m.repo_id, m.pr_number, m.author, count(DISTINCT a.review_id) AS approvals
+FROM approvals a JOIN merged m ON a.repo_id = m.repo_id AND a.pr_number = m.pr_number
+GROUP BY m.pr_id, m.repo_id, m.pr_number, m.author
+HAVING bool_and(coalesce(lower(a.reviewer_login) = lower(m.author), false))
+"""
+
+# Exact turnaround hours per merged PR, for checking the approximate percentiles.
+TURNAROUND_HOURS_SQL = f"""
+WITH merged AS (
+  SELECT repo_id, number AS pr_number, created_at
+  FROM ({CURRENT_LISTINGS_SQL}) WHERE is_closed AND merged_ts IS NOT NULL
+), first AS (
+  SELECT repo_id, pr_number, min(submitted_at) AS first_approval FROM pr_reviews
+  WHERE state = 'APPROVED' AND submitted_at IS NOT NULL GROUP BY ALL
+)
+SELECT m.repo_id, list((epoch_us(f.first_approval) - epoch_us(m.created_at)) / 3600000000.0) AS hours
+FROM merged m JOIN first f ON f.repo_id = m.repo_id AND f.pr_number = m.pr_number
+GROUP BY m.repo_id
+"""
