@@ -30,7 +30,12 @@ def build_session(master: str | None = None, app_name: str = "mergewatch", **con
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    startup = {
+        "spark.ui.enabled": "false",
+        # Remove checkpoint files of materialized intermediates once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    for key, value in {**RECOMMENDED_CONF, **startup, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 

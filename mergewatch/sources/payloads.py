@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from mergewatch.functions.instants import parse_instant
 from mergewatch.operators.joins import lookup_join
 from mergewatch.operators.listings import ISO_INSTANT_REGEX
+from mergewatch.session import materialize
 from mergewatch.schemas import (
     PULLS_BODY,
     REPOS_BODY,
@@ -40,8 +41,13 @@ LIST_ENDPOINTS = ("repos", "pulls")
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses with exact repeats removed (a re-stored page counts once)."""
-    return responses.dropDuplicates(_COPY_KEY)
+    """Responses with exact repeats removed (a re-stored page counts once).
+
+    A hash aggregation on whole rows: combined map-side, no sort. Filters on
+    a response's own values commute with it, so callers filter first and
+    shuffle only the rows they keep.
+    """
+    return responses.distinct()
 
 
 def is_json_array(body: Column) -> Column:
@@ -77,9 +83,13 @@ def _kept_list_pages(rows: DataFrame) -> DataFrame:
         "_list_repo", F.coalesce(F.col("repo_id"), F.lit(-1))
     )
     key = ["endpoint", "org_name", "_list_repo"]
-    stops = lists.groupBy(*key).agg(
-        F.min(F.when(~is_usable_list_page(F.col("http_status"), F.col("body")), F.col("page"))).alias(
-            "_stop"
+    # One small row per list, stored once: the size check and the join then
+    # read it instead of parsing every page body twice.
+    stops = materialize(
+        lists.groupBy(*key).agg(
+            F.min(
+                F.when(~is_usable_list_page(F.col("http_status"), F.col("body")), F.col("page"))
+            ).alias("_stop")
         )
     )
     return (
@@ -101,7 +111,7 @@ def valid_pages(responses: DataFrame) -> DataFrame:
 
 
 def _list_pages(responses: DataFrame, endpoint: str) -> DataFrame:
-    rows = distinct_responses(responses).filter(F.col("endpoint") == endpoint)
+    rows = distinct_responses(responses.filter(F.col("endpoint") == endpoint))
     return _kept_list_pages(rows)
 
 
@@ -141,8 +151,12 @@ def scan_pulls(responses: DataFrame) -> DataFrame:
 
 
 def _good_reviews(responses: DataFrame) -> DataFrame:
-    return distinct_responses(responses).filter(
-        (F.col("endpoint") == "reviews") & (F.col("http_status") == 200) & is_json_array(F.col("body"))
+    return distinct_responses(
+        responses.filter(
+            (F.col("endpoint") == "reviews")
+            & (F.col("http_status") == 200)
+            & is_json_array(F.col("body"))
+        )
     )
 
 
@@ -162,7 +176,7 @@ def review_fetch_outcomes(responses: DataFrame) -> DataFrame:
     ``ok`` iff every response is HTTP 200 with an array body; ``http_status``
     is 200 or the smallest failing status; ``pages`` counts distinct pages.
     """
-    reviews = distinct_responses(responses).filter(F.col("endpoint") == "reviews")
+    reviews = distinct_responses(responses.filter(F.col("endpoint") == "reviews"))
     status = F.col("http_status")
     good = F.coalesce((status == 200) & is_json_array(F.col("body")), F.lit(False))
     return reviews.groupBy("repo_id", "pr_number").agg(
@@ -174,7 +188,7 @@ def review_fetch_outcomes(responses: DataFrame) -> DataFrame:
 
 def scan_commit_status(responses: DataFrame) -> DataFrame:
     """Combined state and number of checks per status response; failed fetches kept with NULLs."""
-    rows = distinct_responses(responses).filter(F.col("endpoint") == "status")
+    rows = distinct_responses(responses.filter(F.col("endpoint") == "status"))
     usable = F.coalesce((F.col("http_status") == 200) & is_json_object(F.col("body")), F.lit(False))
     parsed = F.from_json("body", STATUS_BODY)
     return rows.select(
@@ -189,11 +203,8 @@ def scan_commit_status(responses: DataFrame) -> DataFrame:
 
 def fetch_failures(responses: DataFrame) -> DataFrame:
     """Every failed request (HTTP status other than 200) with its request key."""
-    return (
-        distinct_responses(responses)
-        .filter(F.col("http_status") != 200)
-        .select(*RESPONSE_KEY, "http_status", "fetched_at")
-    )
+    failed = responses.filter(F.col("http_status") != 200)
+    return distinct_responses(failed.select(*RESPONSE_KEY, "http_status", "fetched_at"))
 
 
 def body_problem() -> Column:
@@ -205,10 +216,9 @@ def body_problem() -> Column:
 
 def malformed_bodies(responses: DataFrame) -> DataFrame:
     """Successful responses with an unusable body: request key, ``fetched_at``, ``body_chars``."""
-    return (
-        distinct_responses(responses)
-        .filter(body_problem())
-        .select(*RESPONSE_KEY, "fetched_at", F.char_length("body").cast("int").alias("body_chars"))
+    bad = responses.filter(body_problem())
+    return distinct_responses(
+        bad.select(*RESPONSE_KEY, "fetched_at", F.char_length("body").cast("int").alias("body_chars"))
     )
 
 
