@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     transform.add_argument("--documents", required=True, help="root of org=<org>/repo=<repo> folders")
     transform.add_argument("--output", required=True, help="Parquet path to replace")
     transform.add_argument("--strict", action="store_true", help="fail on a malformed document")
+    transform.add_argument("--quarantine", help="Parquet path for elements lacking an id, repository or merge time")
     _filter_options(transform)
 
     extract_cmd = commands.add_parser("extract", help="JSON documents from stored API responses")
@@ -70,6 +71,7 @@ def main(argv: list[str] | None = None) -> None:
             org=args.org,
             show_rows=args.show,
             strict=args.strict,
+            quarantine_path=args.quarantine,
             **_options(args),
         )
     else:

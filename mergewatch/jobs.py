@@ -21,7 +21,8 @@ from mergewatch.functions.filters import apply_filters
 from mergewatch.operators import documents as docops
 from mergewatch.operators import listings, reviews, statuses
 from mergewatch.plans import documents_report, extract, facts, report_views, summaries
-from mergewatch.schemas import FACT_COLUMNS
+from mergewatch.functions.verdicts import with_verdicts
+from mergewatch.schemas import FACT_COLUMNS, REPORT_COLUMNS
 from mergewatch.session import materialize, scratch_path
 from mergewatch.sources import documents as docstore
 from mergewatch.sources import payloads, sinks
@@ -397,16 +398,26 @@ def run_document_report(
     org: str | None = None,
     show_rows: int = 20,
     strict: bool = False,
+    quarantine_path: str | None = None,
     **options,
 ) -> DataFrame:
     """The document transform as a batch job over a folder of JSON documents.
 
     Reads ``documents_root`` (only ``org``'s folder when given) with the fixed
     schema, flattens, adds the verdicts, filters, prints the first rows and
-    overwrites ``output_path`` with Parquet, newest merge first.
+    overwrites ``output_path`` with Parquet, newest merge first. With
+    ``quarantine_path``, elements lacking an id, a repository or a merge time
+    are written there (with their document's org and repo) and only the valid
+    elements are reported.
     """
     docs = docstore.read_documents(spark, documents_root, org=org, strict=strict)
-    report = apply_filters(documents_report.document_report(docs), **options)
+    if quarantine_path:
+        docs = materialize(docs)
+        docops.invalid_elements(docs).write.mode("overwrite").parquet(quarantine_path)
+        report = with_verdicts(docops.valid_elements(docs)).select(*REPORT_COLUMNS)
+    else:
+        report = documents_report.document_report(docs)
+    report = apply_filters(report, **options)
     if show_rows:
         facts.latest_merges(report, show_rows).show(show_rows, truncate=False)
     sinks.write_report(report, output_path)

@@ -99,3 +99,18 @@ def test_flatten_undoes_nest(spark):
     assert sorted(map(tuple, flat.select(*FACT_COLUMNS).collect()), key=repr) == sorted(
         map(tuple, facts.collect()), key=repr
     )
+
+
+def test_document_report_quarantines_incomplete_elements(spark, scratch):
+    from mergewatch import jobs
+
+    t = datetime(2024, 3, 1, tzinfo=UTC)
+    missing_repo = (None, "r", "Acme", "acme", 7, 7, "x", "Dev-One", t, 1, True, "true")
+    rows = [("acme", "r", [_fact("r", 1, t), _fact("r", 2, None), None, missing_repo])]
+    write_documents(_docs(spark, rows), f"{scratch}/docs")
+    report = jobs.run_document_report(
+        spark, f"{scratch}/docs", f"{scratch}/report", show_rows=0, quarantine_path=f"{scratch}/quarantine"
+    )
+    assert [r.pr_id for r in report.collect()] == [1]
+    bad = {(r.pr_id, r.problem) for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert bad == {(2, "missing_merged_at"), (None, "missing_pr_id"), (7, "missing_repo_id")}
