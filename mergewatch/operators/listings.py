@@ -118,8 +118,7 @@ def shared_head_shas(pull_requests: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the landed tables as views), used by the tests
-# to check the Spark plans above.
+# Each result stated in SQL (DuckDB dialect, over the landed tables as views), for the tests.
 
 # An ISO-8601 instant such as 2024-03-01T10:00:00Z or 2024-03-01T10:00:00.5+01:00.
 ISO_INSTANT_REGEX = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})"

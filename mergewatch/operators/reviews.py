@@ -208,7 +208,7 @@ def review_turnaround_by_repo(
     )
 
 
-# Reference SQL (DuckDB, over the landed tables as views), used by the tests.
+# Each result stated in SQL (DuckDB dialect, over the landed tables as views), for the tests.
 
 APPROVED_REVIEWS_SQL = """
 SELECT review_id, repo_id, pr_number, reviewer_login, submitted_at FROM pr_reviews

@@ -72,7 +72,7 @@ def check_context_outcomes(commit_statuses: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the landed tables as views), used by the tests.
+# Each result stated in SQL (DuckDB dialect, over the landed tables as views), for the tests.
 
 LATEST_STATUSES_SQL = """
 SELECT repo_id, sha, http_status, state, statuses, coalesce(len(statuses), 0) AS n_statuses

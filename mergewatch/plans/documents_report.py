@@ -43,7 +43,7 @@ def compliance_verdict(documents: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the landed tables as views), used by the tests.
+# Each result stated in SQL (DuckDB dialect, over the landed tables as views), for the tests.
 
 _FIELDS = ", ".join(f"e.{c} AS {c}" for c in FACT_COLUMNS)
 

@@ -115,7 +115,7 @@ def report_from_responses(responses: DataFrame) -> DataFrame:
     return with_verdicts(facts_from_responses(responses)).select(*REPORT_COLUMNS)
 
 
-# Reference SQL (DuckDB, over the landed tables as views), used by the tests.
+# Each result stated in SQL (DuckDB dialect, over the landed tables as views), for the tests.
 
 NEST_BY_REPO_SQL = f"""
 SELECT org_name AS org, repo_name AS repo,

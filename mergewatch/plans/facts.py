@@ -115,7 +115,7 @@ def latest_merges(report: DataFrame, n: int = 20) -> DataFrame:
     return newest_first(report).limit(n)
 
 
-# Reference SQL (DuckDB, over the landed tables as views), used by the tests.
+# Each result stated in SQL (DuckDB dialect, over the landed tables as views), for the tests.
 
 BUILD_PR_FACTS_SQL = f"""
 WITH merged AS (

@@ -18,7 +18,7 @@ def audit_window_noncompliant(report: DataFrame, start: str, end: str) -> DataFr
     )
 
 
-# Reference SQL (DuckDB, over the landed tables as views), used by the tests.
+# Each result stated in SQL (DuckDB dialect, over the landed tables as views), for the tests.
 # Each filter is stated on the report; the options are those the jobs use.
 
 _REPORT = f"({COMPLIANCE_REPORT_SQL})"

@@ -1,6 +1,6 @@
 """Fetching an organisation's pages from the hosting API, on executors, resumably.
 
-A crawl has three rounds: the organisation's repository list, each
+A crawl has three stages: the organisation's repository list, each
 repository's closed-PR list, then for every merged PR its reviews and the
 combined status of its head commit. Lists are paged (100 per page) and end
 at the first page that failed, is not a non-empty array, or holds fewer than

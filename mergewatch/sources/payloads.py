@@ -227,7 +227,7 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return distinct_responses(responses).filter(~F.coalesce(body_problem(), F.lit(False)))
 
 
-# Reference SQL (DuckDB, over the landed tables as views), used by the tests.
+# Each result stated in SQL (DuckDB dialect, over the landed tables as views), for the tests.
 
 DISTINCT_RESPONSES_SQL = "SELECT DISTINCT * FROM api_responses"
 
