@@ -17,6 +17,7 @@ declares both folder columns as strings, so nothing is inferred).
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,26 +51,34 @@ def read_document_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_ARCHIVE).parquet(f"{root.rstrip('/')}/repo_documents.parquet")
 
 
-def write_documents(documents: DataFrame, root: str) -> list[str]:
+def write_documents(documents: DataFrame, root: str, parallel_orgs: int = 8) -> list[str]:
     """Write each ``(org, repo, pull_requests)`` row as one JSON file; returns the orgs written.
 
     Each organisation's folder is replaced by a static overwrite of
-    ``<root>/org=<org>``; the write itself is distributed, one task per
-    partition of documents.
+    ``<root>/org=<org>``, which removes repositories gone since the last run
+    and leaves other organisations alone. The writes of different
+    organisations are independent Spark jobs and run concurrently (up to
+    ``parallel_orgs`` at a time); each is distributed over the executors.
+    Pass a materialized ``documents`` when it is expensive to compute.
     """
     orgs = [r[0] for r in documents.select("org").distinct().limit(MAX_ORGS_PER_WRITE + 1).collect()]
     if len(orgs) > MAX_ORGS_PER_WRITE:
         raise ValueError(f"refusing to rewrite more than {MAX_ORGS_PER_WRITE} organisations at once")
-    for org in orgs:
+    folders = {org: _org_folder(root, org) for org in orgs}
+
+    def write(org: str) -> None:
         (
-            documents.filter(F.col("org").eqNullSafe(org))
+            documents.filter(F.col("org") == org)
             .select("repo", "pull_requests")
             .write.mode("overwrite")
             .partitionBy("repo")
             .option("ignoreNullFields", False)
             .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(_org_folder(root, org))
+            .json(folders[org])
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_orgs, len(orgs)))) as pool:
+        list(pool.map(write, orgs))
     return orgs
 
 
