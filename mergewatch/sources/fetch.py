@@ -32,6 +32,7 @@ from pyspark.sql.utils import AnalysisException
 
 from mergewatch.sources import payloads
 from mergewatch.schemas import PULLS_BODY, RESPONSE_KEY
+from mergewatch.session import materialize
 
 PER_PAGE = 100
 
@@ -116,30 +117,35 @@ def _request_columns(path: Column, page: Column | None = None, head_sha: Column
     ]
 
 
-def list_progress(stored: DataFrame, endpoint: str) -> DataFrame:
-    """Per stored list of ``endpoint``: its last page and whether it has ended."""
-    rows = payloads.distinct_responses(stored).filter(F.col("endpoint") == endpoint)
+def list_progress(stored: DataFrame) -> DataFrame:
+    """Per stored list (any list endpoint): its last page and whether it has ended."""
+    rows = payloads.distinct_responses(
+        stored.filter(F.col("endpoint").isin("repos", "pulls", "reviews"))
+    )
     usable = payloads.is_usable_list_page(F.col("http_status"), F.col("body"))
     short = usable & (F.json_array_length("body") < PER_PAGE)
-    return rows.groupBy("org_name", F.coalesce("repo_id", F.lit(-1)).alias("_repo"), F.coalesce(
-        "pr_number", F.lit(-1)
-    ).alias("_number")).agg(
+    return rows.groupBy(
+        "endpoint",
+        "org_name",
+        F.coalesce("repo_id", F.lit(-1)).alias("_repo"),
+        F.coalesce("pr_number", F.lit(-1)).alias("_number"),
+    ).agg(
         F.max("page").alias("_last"),
         (F.min(F.when(~usable, F.col("page"))).isNotNull() | F.bool_or(short)).alias("_ended"),
     )
 
 
-def next_list_pages(lists: DataFrame, stored: DataFrame, endpoint: str, pages: int) -> DataFrame:
+def next_list_pages(lists: DataFrame, progress: DataFrame, endpoint: str, pages: int) -> DataFrame:
     """The next ``pages`` pages of every list of ``lists`` that has not ended.
 
     ``lists`` has ``org_name, repo_id, pr_number`` (NULL where the list has no
-    such key) and ``path_args``-ready columns ``owner, repo, number``.
+    such key) and the path columns of its endpoint (``owner``, ``repo``).
     """
-    progress = list_progress(stored, endpoint)
     keyed = lists.withColumn("_repo", F.coalesce("repo_id", F.lit(-1))).withColumn(
         "_number", F.coalesce("pr_number", F.lit(-1))
     )
-    todo = keyed.join(progress, ["org_name", "_repo", "_number"], "left").filter(
+    mine = progress.filter(F.col("endpoint") == endpoint).drop("endpoint")
+    todo = keyed.join(mine, ["org_name", "_repo", "_number"], "left").filter(
         ~F.coalesce(F.col("_ended"), F.lit(False))
     )
     first = F.coalesce(F.col("_last"), F.lit(0)) + 1
@@ -172,11 +178,12 @@ def repository_lists(stored: DataFrame) -> DataFrame:
     )
 
 
-def merged_prs(stored: DataFrame) -> DataFrame:
-    """Merged PRs on the kept PR pages, with the owner and name their requests need."""
-    pages = payloads._kept_list_pages(
-        payloads.distinct_responses(stored).filter(F.col("endpoint") == "pulls")
-    )
+def merged_prs(stored: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Merged PRs on the kept PR pages, with the owner and name their requests need.
+
+    ``repositories`` is ``repository_lists`` of the same store.
+    """
+    pages = payloads._list_pages(stored, "pulls")
     pulls = pages.select(
         "org_name", "repo_id", F.explode(F.from_json("body", PULLS_BODY)).alias("e")
     ).select(
@@ -188,15 +195,15 @@ def merged_prs(stored: DataFrame) -> DataFrame:
         F.col("e.merged_at").alias("merged_at"),
     )
     merged = pulls.filter((F.col("state") == "closed") & (F.length(F.col("merged_at")) > 0))
-    names = repository_lists(stored).select("org_name", "repo_id", "owner", "repo")
+    names = repositories.select("org_name", "repo_id", "owner", "repo")
     return merged.join(names, ["org_name", "repo_id"]).dropDuplicates(
         ["org_name", "repo_id", "pr_number", "head_sha"]
     )
 
 
-def pending_statuses(stored: DataFrame) -> DataFrame:
+def pending_statuses(stored: DataFrame, merged: DataFrame) -> DataFrame:
     """Status requests of merged PRs' head commits that have no stored response yet."""
-    heads = merged_prs(stored).dropDuplicates(["org_name", "repo_id", "head_sha"])
+    heads = merged.dropDuplicates(["org_name", "repo_id", "head_sha"])
     done = (
         stored.filter(F.col("endpoint") == "status")
         .select("org_name", "repo_id", "head_sha")
@@ -219,21 +226,23 @@ def pending_requests(spark: SparkSession, orgs: list[str], stored: DataFrame, pa
     The first page of every list not yet requested, the next ``pages`` pages of
     repository and PR lists that have not ended (the next page of review
     lists, which rarely have a second page), and the status of every merged
-    PR's head commit without a stored status.
+    PR's head commit without a stored status. The list progress, the
+    repositories and the merged PRs are each derived once from the store.
     """
+    progress = materialize(list_progress(stored))
+    repositories = materialize(repository_lists(stored))
+    merged = materialize(merged_prs(stored, repositories))
     org_lists = spark.createDataFrame([(o,) for o in orgs], "org_name string").select(
         "org_name",
         F.lit(None).cast("bigint").alias("repo_id"),
         F.lit(None).cast("bigint").alias("pr_number"),
     )
-    review_lists = (
-        merged_prs(stored).select("org_name", "repo_id", "pr_number", "owner", "repo").distinct()
-    )
+    review_lists = merged.select("org_name", "repo_id", "pr_number", "owner", "repo").distinct()
     return (
-        next_list_pages(org_lists, stored, "repos", pages)
-        .unionByName(next_list_pages(repository_lists(stored), stored, "pulls", pages))
-        .unionByName(next_list_pages(review_lists, stored, "reviews", 1))
-        .unionByName(pending_statuses(stored))
+        next_list_pages(org_lists, progress, "repos", pages)
+        .unionByName(next_list_pages(repositories, progress, "pulls", pages))
+        .unionByName(next_list_pages(review_lists, progress, "reviews", 1))
+        .unionByName(pending_statuses(stored, merged))
     )
 
 
