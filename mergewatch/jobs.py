@@ -251,29 +251,38 @@ def write_report(spark: SparkSession, root: str, path: str | None = None) -> Dat
 
     Without a path, a fresh folder under the session's checkpoint root is used.
     """
-    path = path or scratch_path(spark, "report")
-    sinks.write_report(_report(spark, root), path)
-    return spark.read.parquet(path)
+    return _stored_report(spark, _report(spark, root), path or scratch_path(spark, "report"))
+
+
+def _stored_report(spark: SparkSession, report: DataFrame, path: str, show_rows: int = 0) -> DataFrame:
+    """Write ``report`` to ``path`` (newest first), print its first rows, return it read back in order.
+
+    The preview is a top-k over the written Parquet, not a second run of the
+    pipeline that produced it.
+    """
+    sinks.write_report(report, path)
+    stored = facts.newest_first(spark.read.parquet(path))
+    if show_rows:
+        stored.limit(show_rows).show(show_rows, truncate=False)
+    return stored
 
 
 def run_compliance_report(
     spark: SparkSession,
     root: str,
-    output_path: str,
+    output_path: str | None = None,
     org: str | None = None,
     show_rows: int = 20,
     **options,
 ) -> DataFrame:
-    """The audit as a batch job: report, filters, preview, Parquet.
+    """The audit as a batch job: report of one organisation (or all), filters, Parquet, preview.
 
-    Prints the first ``show_rows`` rows and overwrites ``output_path``.
-    Returns the written report.
+    Overwrites ``output_path`` (a fresh folder under the checkpoint root when
+    not given) with the report, newest merge first, prints its first
+    ``show_rows`` rows and returns the written report in that order.
     """
     report = apply_filters(_report(spark, root, org), **options)
-    if show_rows:
-        facts.latest_merges(report, show_rows).show(show_rows, truncate=False)
-    sinks.write_report(report, output_path)
-    return spark.read.parquet(output_path)
+    return _stored_report(spark, report, output_path or scratch_path(spark, "report"), show_rows)
 
 
 # Summaries -----------------------------------------------------------------
@@ -366,12 +375,19 @@ def compliance_verdict(spark: SparkSession, root: str) -> DataFrame:
     return documents_report.compliance_verdict(_archive(spark, root))
 
 
-def transform_documents_report(spark: SparkSession, root: str, org: str | None = None) -> DataFrame:
-    """The report of the archived documents (of one organisation), newest merge first."""
+def transform_documents_report(
+    spark: SparkSession, root: str, org: str | None = None, path: str | None = None
+) -> DataFrame:
+    """The report of the archived documents (of one organisation), stored as Parquet.
+
+    Written to ``path`` (a fresh folder under the checkpoint root when not
+    given) newest merge first, and returned read back in that order.
+    """
     docs = _archive(spark, root)
     if org is not None:
         docs = docs.filter(F.col("org") == org)
-    return facts.newest_first(documents_report.document_report(docs))
+    report = documents_report.document_report(docs)
+    return _stored_report(spark, report, path or scratch_path(spark, "document-report"))
 
 
 def documents_with_merge_time(spark: SparkSession, root: str) -> DataFrame:
@@ -386,15 +402,13 @@ def transform_documents_filtered(
 ) -> DataFrame:
     """The document report restricted by filter options, written as Parquet and read back."""
     report = apply_filters(documents_report.document_report(_archive(spark, root)), **options)
-    path = path or scratch_path(spark, "document-report")
-    sinks.write_report(report, path)
-    return spark.read.parquet(path)
+    return _stored_report(spark, report, path or scratch_path(spark, "document-report"))
 
 
 def run_document_report(
     spark: SparkSession,
     documents_root: str,
-    output_path: str,
+    output_path: str | None = None,
     org: str | None = None,
     show_rows: int = 20,
     strict: bool = False,
@@ -418,10 +432,7 @@ def run_document_report(
     else:
         report = documents_report.document_report(docs)
     report = apply_filters(report, **options)
-    if show_rows:
-        facts.latest_merges(report, show_rows).show(show_rows, truncate=False)
-    sinks.write_report(report, output_path)
-    return spark.read.parquet(output_path)
+    return _stored_report(spark, report, output_path or scratch_path(spark, "document-report"), show_rows)
 
 
 def read_org(spark: SparkSession, documents_root: str, org: str, strict: bool = False) -> DataFrame:
@@ -588,6 +599,6 @@ def compliance_report_from_responses(
     path = path or scratch_path(spark, "report-from-responses")
     failures_path = failures_path or scratch_path(spark, "fetch-failures")
     responses = _responses(spark, root)
-    sinks.write_report(extract.report_from_responses(responses), path)
+    stored = _stored_report(spark, extract.report_from_responses(responses), path)
     payloads.fetch_failures(responses).write.mode("overwrite").parquet(failures_path)
-    return spark.read.parquet(path)
+    return stored
