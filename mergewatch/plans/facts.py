@@ -38,22 +38,34 @@ def _org_repos(repositories: DataFrame, org: str | None) -> DataFrame:
     return repos
 
 
+# Up to this many repository ids, an organisation's filter is a literal IN list
+# that reaches the Parquet scans (row groups outside the ids' range are
+# skipped); beyond it, the tables are cut by a semi-join instead.
+MAX_REPO_ID_LIST = 10_000
+
+
+def _restrict_to_repos(ids: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    listed = [r[0] for r in ids.limit(MAX_REPO_ID_LIST + 1).collect()]
+    if len(listed) <= MAX_REPO_ID_LIST:
+        keep = F.col("repo_id").isin(listed)
+        return [t.filter(keep) for t in tables]
+    return [lookup_join(t, ids, ["repo_id"], "left_semi", spread=t.columns) for t in tables]
+
+
 def build_pr_facts(crawl: Crawl, org: str | None = None) -> DataFrame:
     """The twelve fact columns for every merged PR of a known repository.
 
     With ``org``, only that organisation's repositories (``org_name`` exactly as
-    requested) are audited, and the review and status tables are cut to them
-    before they are aggregated.
+    requested) are audited, and the listing, review and status tables are cut
+    to them in the scan, before anything is shuffled.
     """
     repos = _org_repos(crawl.repositories, org)
     reviews, fetches, statuses = crawl.pr_reviews, crawl.review_fetches, crawl.commit_statuses
     pulls = crawl.pull_requests
     if org is not None:
-        ids = repos.select("repo_id")
-        pulls = lookup_join(pulls, ids, ["repo_id"], "left_semi")
-        reviews = lookup_join(reviews, ids, ["repo_id"], "left_semi", spread=["review_id"])
-        fetches = lookup_join(fetches, ids, ["repo_id"], "left_semi", spread=["pr_number", "page"])
-        statuses = lookup_join(statuses, ids, ["repo_id"], "left_semi", spread=["sha"])
+        pulls, reviews, fetches, statuses = _restrict_to_repos(
+            repos.select("repo_id"), pulls, reviews, fetches, statuses
+        )
 
     merged = merged_listings(pulls).select(
         "pr_id",

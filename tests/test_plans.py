@@ -63,3 +63,11 @@ def test_review_scan_reads_few_columns(spark, folder):
     scan = [block for block in plan.split("\n\n") if "Scan parquet" in block and "pr_reviews" in block][0]
     assert "ReadSchema: struct<review_id:bigint,repo_id:bigint,pr_number:bigint,state:string>" in scan
     assert "EqualTo(state,APPROVED)" in scan.split("PushedFilters:")[1]
+
+
+def test_one_organisation_is_cut_in_every_scan(spark, folder):
+    plan = _plan(jobs.filtered_report(spark, folder, org="quillfeather"))
+    scans = [block for block in plan.split("\n\n") if "Scan parquet" in block]
+    for table in ("pull_requests", "pr_reviews", "review_fetches", "commit_statuses"):
+        block = [b for b in scans if f"{table}.parquet" in b][0]
+        assert "In(repo_id, [" in block.split("PushedFilters:")[1], table
