@@ -12,7 +12,7 @@ and which PRs still lack reviews or a status, is computed from them. A crawl
 interrupted at any point therefore resumes from its last stored page, and a
 first crawl is a resume from an empty store.
 
-Requests are rows; ``fetch`` sends them from executors with ``mapInPandas``,
+Requests are rows; ``fetch_pages`` sends them from executors with ``mapInPandas``,
 one Arrow batch at a time, through a caller-supplied ``transport``:
 ``transport(requests: pandas.DataFrame) -> pandas.DataFrame`` with columns
 ``http_status`` and ``body``, one row per request (the request rows carry
@@ -59,7 +59,7 @@ RESPONSE_SCHEMA = T.StructType(
 Transport = Callable[[pd.DataFrame], pd.DataFrame]
 
 
-def fetch(requests: DataFrame, transport: Transport, tasks: int) -> DataFrame:
+def fetch_pages(requests: DataFrame, transport: Transport, tasks: int = 8) -> DataFrame:
     """Send each request row through ``transport`` on the executors; one response row each."""
     key = list(RESPONSE_KEY)
 
@@ -267,7 +267,7 @@ def crawl(
         if pending.isEmpty():
             pending.unpersist()
             break
-        store.add(fetch(pending, transport, tasks))
+        store.add(fetch_pages(pending, transport, tasks))
         pending.unpersist()
         steps += 1
     return store.read()
