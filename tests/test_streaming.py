@@ -100,3 +100,12 @@ def test_incremental_report_and_daily_counts(spark, tables, scratch):
 
     _run_with_restart(spark, crawl.pull_requests, "fetched_at", os.path.join(scratch, "b"), start_daily)
     assert _rows(listings.current_daily_counts(spark, days_path)) == _rows(daily_merge_counts(expected_report))
+
+
+def test_compacting_keeps_the_current_rows(spark, tables, scratch):
+    docs = read_document_archive(spark, tables["odd"])
+    table = documents.documents_by_pr_table(spark, os.path.join(scratch, "t"))
+    for batch_id, org in enumerate(sorted(r.org for r in docs.select("org").distinct().collect())):
+        table.apply(documents.document_elements(docs.filter(F.col("org") == org)), batch_id)
+    compacted = table.compacted_to(os.path.join(scratch, "t2"))
+    assert _rows(compacted.current()) == _rows(table.current()) == _rows(merge_documents_by_pr(docs))
