@@ -303,6 +303,11 @@ def compliance_by_month(spark: SparkSession, root: str) -> DataFrame:
     return summaries.compliance_by_month(_report(spark, root))
 
 
+def compliance_by_repo_month(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts per repository and UTC month."""
+    return summaries.compliance_by_repo_month(_report(spark, root))
+
+
 def compliance_by_org(spark: SparkSession, root: str) -> DataFrame:
     """Organisation summary with unknown evidence apart from negative evidence."""
     return summaries.compliance_by_org(_report(spark, root))
