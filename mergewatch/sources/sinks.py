@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from mergewatch.plans.facts import newest_first
+from mergewatch.session import session_conf
+
+# Microsecond timestamps carry min/max statistics in Parquet (the default
+# INT96 encoding does not), so date-window reads of a stored report skip row
+# groups; with the rows in merged_at order, most of them.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def write_report(report: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the report as Parquet, newest merge first."""
-    newest_first(report).write.mode("overwrite").parquet(path)
+    with session_conf(report.sparkSession, _WRITE_SETTINGS):
+        newest_first(report).write.mode("overwrite").parquet(path)
