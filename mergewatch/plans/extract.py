@@ -20,9 +20,9 @@ from mergewatch.functions.verdicts import checks_passed, has_checks, with_verdic
 from mergewatch.operators.dedup import latest_rows
 from mergewatch.operators.documents import flatten_with_position, nest_by_repo
 from mergewatch.operators.joins import lookup_join
+from mergewatch.operators.listings import ISO_INSTANT_REGEX
 from mergewatch.plans.facts import BUILD_PR_FACTS_SQL
 from mergewatch.schemas import FACT_COLUMNS, PULLS_BODY, REPORT_COLUMNS, REPOS_BODY, REVIEWS_BODY
-from mergewatch.operators.listings import ISO_INSTANT_REGEX
 from mergewatch.sources import payloads
 from mergewatch.sources.payloads import DISTINCT_RESPONSES_SQL, KEPT_LIST_PAGES_SQL
 
@@ -46,7 +46,7 @@ def flat_documents(documents: DataFrame) -> DataFrame:
 
 def _repositories(rows: DataFrame) -> DataFrame:
     # A repository listed on two kept pages is one repository of its org.
-    pages = payloads._kept_list_pages(rows.filter(F.col("endpoint") == "repos"))
+    pages = payloads.kept_list_pages(rows.filter(F.col("endpoint") == "repos"))
     repos = pages.select("org_name", F.explode(F.from_json("body", REPOS_BODY)).alias("e")).select(
         "org_name",
         F.col("e.id").alias("repo_id"),
@@ -57,10 +57,10 @@ def _repositories(rows: DataFrame) -> DataFrame:
 
 
 def _merged_pulls(rows: DataFrame) -> DataFrame:
-    pages = payloads._kept_list_pages(rows.filter(F.col("endpoint") == "pulls"))
+    pages = payloads.kept_list_pages(rows.filter(F.col("endpoint") == "pulls"))
     pulls = pages.select(
         "org_name", "repo_id", "fetched_at", "page", F.explode(F.from_json("body", PULLS_BODY)).alias("e")
-    ).select("org_name", "repo_id", "fetched_at", "page", *payloads._pull_columns())
+    ).select("org_name", "repo_id", "fetched_at", "page", *payloads.pull_columns())
     merged = pulls.filter((F.col("state") == "closed") & F.col("merged_at").isNotNull())
     return latest_rows(merged, ["pr_id"], ["fetched_at", "page"]).drop("fetched_at", "page", "state")
 

@@ -183,7 +183,7 @@ def merged_prs(stored: DataFrame, repositories: DataFrame) -> DataFrame:
 
     ``repositories`` is ``repository_lists`` of the same store.
     """
-    pages = payloads._list_pages(stored, "pulls")
+    pages = payloads.list_pages(stored, "pulls")
     pulls = pages.select(
         "org_name", "repo_id", F.explode(F.from_json("body", PULLS_BODY)).alias("e")
     ).select(

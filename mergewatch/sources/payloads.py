@@ -71,7 +71,7 @@ def is_usable_list_page(status: Column, body: Column) -> Column:
     )
 
 
-def _kept_list_pages(rows: DataFrame) -> DataFrame:
+def kept_list_pages(rows: DataFrame) -> DataFrame:
     """List pages of ``rows`` (already de-duplicated) before their list's stopping page.
 
     The stopping page of each list is a hash aggregation (combined map-side, so
@@ -107,12 +107,13 @@ def valid_pages(responses: DataFrame) -> DataFrame:
     """
     rows = distinct_responses(responses)
     others = rows.filter(~F.coalesce(F.col("endpoint").isin(*LIST_ENDPOINTS), F.lit(False)))
-    return _kept_list_pages(rows).unionByName(others)
+    return kept_list_pages(rows).unionByName(others)
 
 
-def _list_pages(responses: DataFrame, endpoint: str) -> DataFrame:
+def list_pages(responses: DataFrame, endpoint: str) -> DataFrame:
+    """The kept pages of the ``endpoint`` lists (``repos`` or ``pulls``), repeats removed."""
     rows = distinct_responses(responses.filter(F.col("endpoint") == endpoint))
-    return _kept_list_pages(rows)
+    return kept_list_pages(rows)
 
 
 def _elements(pages: DataFrame, endpoint: str, schema, keep: list[str]) -> DataFrame:
@@ -123,7 +124,7 @@ def _elements(pages: DataFrame, endpoint: str, schema, keep: list[str]) -> DataF
 
 def scan_repos(responses: DataFrame) -> DataFrame:
     """One row per repository element of the kept ``repos`` pages, tagged with the requested org."""
-    return _elements(_list_pages(responses, "repos"), "repos", REPOS_BODY, ["org_name"]).select(
+    return _elements(list_pages(responses, "repos"), "repos", REPOS_BODY, ["org_name"]).select(
         F.col("e.id").alias("repo_id"),
         F.col("e.name").alias("repo_name"),
         F.col("e.owner.login").alias("repo_owner"),
@@ -131,7 +132,7 @@ def scan_repos(responses: DataFrame) -> DataFrame:
     )
 
 
-def _pull_columns() -> list[Column]:
+def pull_columns() -> list[Column]:
     return [
         F.col("e.id").alias("pr_id"),
         F.col("e.number").alias("pr_number"),
@@ -145,8 +146,8 @@ def _pull_columns() -> list[Column]:
 
 def scan_pulls(responses: DataFrame) -> DataFrame:
     """One row per PR element of the kept ``pulls`` pages; a missing state means closed."""
-    return _elements(_list_pages(responses, "pulls"), "pulls", PULLS_BODY, ["repo_id"]).select(
-        "repo_id", *_pull_columns()
+    return _elements(list_pages(responses, "pulls"), "pulls", PULLS_BODY, ["repo_id"]).select(
+        "repo_id", *pull_columns()
     )
 
 
