@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mergewatch.schemas import DOCUMENT_FILE, FACT_ELEMENT
-from mergewatch.sources.tables import read_table
 
 # Timestamps with microseconds and an explicit zone.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
