@@ -76,7 +76,8 @@ def document_pr_conflicts(documents: DataFrame) -> DataFrame:
     """PRs held by two or more documents: how many, which repos, and whether all copies agree.
 
     ``same`` compares all twelve fields with nulls equal to nulls (grouping
-    semantics of a distinct count over the struct).
+    semantics of a distinct count over the struct). The collected repository
+    names are per PR, so a group holds only the few documents sharing a PR.
     """
     element = F.struct(*[F.col(c) for c in FACT_COLUMNS])
     return (
