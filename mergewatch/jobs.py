@@ -454,11 +454,13 @@ def nest_by_repo(spark: SparkSession, root: str) -> DataFrame:
 def write_documents(spark: SparkSession, root: str, documents_root: str | None = None) -> DataFrame:
     """Write one JSON document per repository with merged PRs and read the folders back.
 
-    Without ``documents_root`` a fresh folder under the checkpoint root is used.
+    The documents are streamed into their files line by line, never gathered
+    into one row per repository. Without ``documents_root`` a fresh folder
+    under the checkpoint root is used.
     """
     documents_root = documents_root or scratch_path(spark, "documents")
-    docs = materialize(extract.documents_from_facts(facts.build_pr_facts(read_crawl(spark, root))))
-    docstore.write_documents(docs, documents_root)
+    facts_rows = materialize(facts.build_pr_facts(read_crawl(spark, root)))
+    docstore.write_fact_documents(facts_rows, documents_root)
     return extract.flat_documents(docstore.read_documents(spark, documents_root))
 
 
@@ -585,8 +587,7 @@ def extract_org_documents(
     documents_root = documents_root or scratch_path(spark, "documents")
     failures_path = failures_path or scratch_path(spark, "fetch-failures")
     responses = _responses(spark, root)
-    docs = materialize(extract.documents_from_facts(extract.facts_from_responses(responses)))
-    docstore.write_documents(docs, documents_root)
+    docstore.write_fact_documents(materialize(extract.facts_from_responses(responses)), documents_root)
     payloads.fetch_failures(responses).write.mode("overwrite").parquet(failures_path)
     return extract.flat_documents(docstore.read_documents(spark, documents_root))
 

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mergewatch.schemas import DOCUMENT_FILE, FACT_ELEMENT
+from mergewatch.operators.joins import lookup_join
+from mergewatch.schemas import DOCUMENT_FILE, FACT_COLUMNS, FACT_ELEMENT
 
 # Timestamps with microseconds and an explicit zone.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -81,6 +82,62 @@ def write_documents(documents: DataFrame, root: str, parallel_orgs: int = 8) ->
     return orgs
 
 
+def write_fact_documents(facts: DataFrame, root: str, parallel_orgs: int = 8) -> list[str]:
+    """Write one JSON document per ``(org_name, repo_name)`` of PR fact rows; returns the orgs written.
+
+    The same documents as ``write_documents(nest_by_repo(facts), root)``
+    (elements in ascending ``pr_id``, null fields written out), but a
+    repository's facts are never gathered into one row: each element is
+    rendered as one line of JSON text, and the lines of a repository are
+    sorted and streamed into its file by the task that writes it, so a
+    repository holding a large share of all PRs costs disk and time in one
+    task, not memory. Files are named ``part-*.txt`` (Spark's text writer) and
+    hold one JSON object each. Pass a materialized ``facts``.
+    """
+    options = {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
+    rows = facts.select(
+        F.col("org_name").alias("org"),
+        F.col("repo_name").alias("repo"),
+        "pr_id",
+        F.to_json(F.struct(*[F.col(c) for c in FACT_COLUMNS]), options).alias("json"),
+    )
+    # The first element of each document is the one without a leading comma.
+    firsts = rows.groupBy("org", "repo").agg(F.min("pr_id").alias("_first"))
+    elements = lookup_join(rows, firsts, ["org", "repo"], spread=["pr_id"]).select(
+        "org",
+        "repo",
+        F.lit(1).alias("_part"),
+        "pr_id",
+        F.when(F.col("pr_id") == F.col("_first"), F.col("json"))
+        .otherwise(F.concat(F.lit(","), F.col("json")))
+        .alias("value"),
+    )
+    frame = [
+        firsts.select("org", "repo", F.lit(part).alias("_part"), F.lit(None).cast("bigint").alias("pr_id"), F.lit(text).alias("value"))
+        for part, text in ((0, '{"pull_requests":['), (2, "]}"))
+    ]
+    lines = elements.unionByName(frame[0]).unionByName(frame[1])
+    orgs = [r[0] for r in firsts.select("org").distinct().limit(MAX_ORGS_PER_WRITE + 1).collect()]
+    if len(orgs) > MAX_ORGS_PER_WRITE:
+        raise ValueError(f"refusing to rewrite more than {MAX_ORGS_PER_WRITE} organisations at once")
+    folders = {org: _org_folder(root, org) for org in orgs}
+
+    def write(org: str) -> None:
+        (
+            lines.filter(F.col("org") == org)
+            .repartition("repo")
+            .sortWithinPartitions("repo", "_part", "pr_id")
+            .select("repo", "value")
+            .write.mode("overwrite")
+            .partitionBy("repo")
+            .text(folders[org])
+        )
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_orgs, len(orgs)))) as pool:
+        list(pool.map(write, orgs))
+    return orgs
+
+
 def _org_folder(root: str, org: str) -> str:
     # Organisation logins are letters, digits, '.', '_' and '-', which need no
     # escaping in a partition folder name; anything else is refused.
@@ -102,7 +159,7 @@ def read_documents(
         .option("multiLine", True)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("mode", "FAILFAST" if strict else "DROPMALFORMED")
-        .option("pathGlobFilter", "*.json")
+        .option("pathGlobFilter", "*.{json,txt}")
         .option("basePath", root)
     )
     docs = reader.json(root)

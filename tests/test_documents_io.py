@@ -114,3 +114,21 @@ def test_document_report_quarantines_incomplete_elements(spark, scratch):
     assert [r.pr_id for r in report.collect()] == [1]
     bad = {(r.pr_id, r.problem) for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
     assert bad == {(2, "missing_merged_at"), (None, "missing_pr_id"), (7, "missing_repo_id")}
+
+
+def test_fact_documents_are_streamed_into_one_file_per_repository(spark, scratch):
+    from mergewatch.sources.documents import write_fact_documents
+
+    t = datetime(2024, 3, 1, 10, 0, 0, 123456, tzinfo=UTC)
+    # One repository holding most facts, odd names and null fields.
+    rows = [_fact("hot", i, t if i % 3 else None, checks=None if i % 5 == 0 else "true") for i in range(1, 400)]
+    rows += [_fact(".github", 7, t, author=None), _fact("007", 3, t, approvers=None)]
+    facts = spark.createDataFrame(rows, FACT_ELEMENT).repartition(7)
+    write_fact_documents(facts, scratch)
+    files = glob.glob(os.path.join(scratch, "org=acme", "repo=*", "part-*"))
+    assert len([f for f in files if not f.endswith(".crc")]) == 3
+    back = flatten_with_position(read_documents(spark, scratch, strict=True))
+    expected = flatten_with_position(nest_by_repo(facts))
+    assert sorted(map(tuple, back.select("org", "repo", "pos", *FACT_COLUMNS).collect()), key=repr) == sorted(
+        map(tuple, expected.collect()), key=repr
+    )
