@@ -66,6 +66,9 @@ def fetch_pages(requests: DataFrame, transport: Transport, tasks: int = 8) -> Da
     def call(batches):
         for batch in batches:
             answers = transport(batch)
+            if len(answers) != len(batch):
+                # A failed task is retried by Spark; the requests are reads, so resending is safe.
+                raise ValueError(f"transport answered {len(answers)} of {len(batch)} requests")
             out = batch[key].copy()
             out["http_status"] = answers["http_status"].astype("int32").to_numpy()
             out["body"] = answers["body"].to_numpy()
