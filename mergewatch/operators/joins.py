@@ -6,7 +6,8 @@ key) is broadcast when a bounded count proves it small; beyond the bound the
 join is salted: each fact row gets a salt from a hash of its own columns, and
 the dimension rows are replicated once per salt, which spreads a hot key over
 ``salt_buckets`` tasks. (AQE's skew-join split is enabled as well; salting
-keeps the plan safe where AQE cannot split, e.g. under outer joins.)
+keeps the plan safe where AQE is off or cannot split, e.g. when the
+skewed side is not read straight from a shuffle.)
 """
 
 from __future__ import annotations
