@@ -23,7 +23,10 @@ def parse_day(text: str) -> date:
     """Validate a ``YYYY-MM-DD`` day; raise ``ValueError`` on anything else."""
     if not isinstance(text, str) or not _DAY.fullmatch(text):
         raise ValueError(f"expected a day as YYYY-MM-DD, got {text!r}")
-    return date.fromisoformat(text)
+    try:
+        return date.fromisoformat(text)
+    except ValueError as err:
+        raise ValueError(f"expected a day as YYYY-MM-DD, got {text!r}: {err}") from None
 
 
 def _midnight_utc(day: date) -> datetime:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergewatch.functions.filters import apply_filters
+from mergewatch.functions.filters import apply_filters, filter_predicates
 from mergewatch.functions.verdicts import with_verdicts
 from mergewatch.operators import documents as docops
 from mergewatch.operators import listings, reviews, statuses
@@ -280,6 +280,7 @@ def run_compliance_report(
     not given) with the report, newest merge first, prints its first
     ``show_rows`` rows and returns the written report in that order.
     """
+    filter_predicates(**options)  # validate the options before reading anything
     report = apply_filters(_report(spark, root, org), **options)
     return _stored_report(spark, report, output_path or scratch_path(spark, "report"), show_rows)
 
@@ -428,6 +429,7 @@ def run_document_report(
     are written there (with their document's org and repo) and only the valid
     elements are reported.
     """
+    filter_predicates(**options)  # validate the options before reading anything
     docs = docstore.read_documents(spark, documents_root, org=org, strict=strict)
     if quarantine_path:
         docs = materialize(docs)
