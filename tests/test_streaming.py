@@ -109,3 +109,16 @@ def test_compacting_keeps_the_current_rows(spark, tables, scratch):
         table.apply(documents.document_elements(docs.filter(F.col("org") == org)), batch_id)
     compacted = table.compacted_to(os.path.join(scratch, "t2"))
     assert _rows(compacted.current()) == _rows(table.current()) == _rows(merge_documents_by_pr(docs))
+
+
+def test_upserts_do_not_depend_on_arrival_order(spark, tables, scratch):
+    # The same documents applied in two different orders, one of them twice, give one table.
+    docs = read_document_archive(spark, tables["odd"])
+    orgs = sorted(r.org for r in docs.select("org").distinct().collect())
+    forward = documents.documents_by_pr_table(spark, os.path.join(scratch, "forward"))
+    backward = documents.documents_by_pr_table(spark, os.path.join(scratch, "backward"))
+    for batch_id, org in enumerate(orgs):
+        forward.apply(documents.document_elements(docs.filter(F.col("org") == org)), batch_id)
+    for batch_id, org in enumerate(reversed(orgs + orgs[:1])):
+        backward.apply(documents.document_elements(docs.filter(F.col("org") == org)), batch_id)
+    assert _rows(forward.current()) == _rows(backward.current())
