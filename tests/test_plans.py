@@ -71,3 +71,16 @@ def test_one_organisation_is_cut_in_every_scan(spark, folder):
     for table in ("pull_requests", "pr_reviews", "review_fetches", "commit_statuses"):
         block = [b for b in scans if f"{table}.parquet" in b][0]
         assert "In(repo_id, [" in block.split("PushedFilters:")[1], table
+
+
+def test_repository_lookup_is_broadcast_or_salted(spark, folder):
+    plan = _plan(jobs.build_pr_facts(spark, folder))
+    blocks = [b for b in plan.split("\n\n") if b.lstrip().startswith("(")]
+    for block in blocks:
+        head = block.splitlines()[0]
+        if "SortMergeJoin" in head or "ShuffledHashJoin" in head:
+            keys = [line for line in block.splitlines() if line.startswith("Left keys")][0]
+            # A shuffle join on the repository alone would put a hot repository in one task.
+            assert not keys.startswith("Left keys [1]: [repo_id"), block
+    lookups = [b for b in blocks if "BroadcastHashJoin" in b.splitlines()[0] and "Left keys [1]: [repo_id" in b]
+    assert lookups
