@@ -153,7 +153,10 @@ def near_duplicates(
         ),
         "fingerprints",
     )
-    meeting = prints.select("bits").distinct().select(F.explode(variants(F.col("bits"))).alias("variant"), "bits")
+    # A fingerprint is small but emits many rows, so partitions are set by number, not by their size here.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("bits").distinct().repartition(parts, F.xxhash64("bits"))
+    meeting = distinct.select(F.explode(variants(F.col("bits"))).alias("variant"), "bits")
     links = meeting.repartition("variant").sortWithinPartitions("variant").mapInArrow(_links(max_bits), "a long, b long")
     components = connected_components(links)
     rows = prints.join(components, F.col("bits") == F.col("node"), "left").withColumn("root", F.coalesce("root", "bits"))
