@@ -9,6 +9,7 @@ others up. Arrow splits the texts and finds the distinct words of a batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ import pyarrow.compute as pc
 #: Words that one worker remembers, about 200 bytes each. Beyond it words are still encoded, only not kept.
 REMEMBERED_WORDS = 1 << 19
 #: Text that is held in token form at once; a longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+#: Words given to the tokenizer at once; what it returns for each is large.
+ENCODED_WORDS = 4096
 #: A space with white space on both sides, or before it at the end of the text: the split pattern joins such runs.
 SPACE_RUN = r"[\t-\r \x{85}\p{Z}] (?:[\t-\r \x{85}\p{Z}]|$)"
 
@@ -75,7 +78,8 @@ class WordTokens:
         new = [i for i, slot in enumerate(found) if slot < 0]
         if new:
             first = self.n_words
-            self._add(self.encode([strings[i] for i in new]))
+            for part in batched(new, ENCODED_WORDS):
+                self._add(self.encode([strings[i] for i in part]))
             for slot, i in enumerate(new, first):
                 found[i] = slot
                 if len(self.known) < self.remember:
