@@ -479,7 +479,7 @@ def documents_round_trip(
     return back.select(
         "org",
         "repo",
-        F.size("pull_requests").cast("int").alias("elements"),
+        F.array_size("pull_requests").cast("int").alias("elements"),
         F.posexplode_outer("pull_requests").alias("_pos", "_e"),
     ).select(
         "org",
@@ -498,7 +498,7 @@ def merge_documents_by_pr(spark: SparkSession, root: str, table_path: str | None
     table = UpsertTable(
         spark, table_path or scratch_path(spark, "prs-by-document"), ["pr_id"], ["written_at", "source_repo"]
     )
-    table.apply(docops.merge_documents_by_pr(_archive(spark, root)), batch_id=0)
+    table.apply(docops.merge_documents_by_pr(_archive(spark, root)), table.next_batch())
     return table.current()
 
 

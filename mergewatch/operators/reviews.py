@@ -78,15 +78,11 @@ def count_approvals(pr_reviews: DataFrame, review_fetches: DataFrame) -> DataFra
 
 def review_state_counts(pr_reviews: DataFrame) -> DataFrame:
     """Per reviewed PR, distinct reviews by state: approved, changes_requested, commented, other."""
-    distinct = pr_reviews.select(*PR_KEY, "state", "review_id").distinct()
-    state = F.col("state")
+    known = F.col("state").isin("APPROVED", "CHANGES_REQUESTED", "COMMENTED")
+    kind = F.when(known, F.lower("state")).otherwise("other")
+    distinct = pr_reviews.select(*PR_KEY, kind.alias("kind"), "review_id").distinct()
     return distinct.groupBy(*PR_KEY).agg(
-        F.count_if(state == "APPROVED").alias("approved"),
-        F.count_if(state == "CHANGES_REQUESTED").alias("changes_requested"),
-        F.count_if(state == "COMMENTED").alias("commented"),
-        F.count_if(
-            ~F.coalesce(state.isin("APPROVED", "CHANGES_REQUESTED", "COMMENTED"), F.lit(False))
-        ).alias("other"),
+        *[F.count_if(F.col("kind") == name).alias(name) for name in ("approved", "changes_requested", "commented", "other")]
     )
 
 
@@ -108,10 +104,11 @@ def repeat_approvals(pr_reviews: DataFrame) -> DataFrame:
 
 def approvals_per_reviewer(pr_reviews: DataFrame) -> DataFrame:
     """Per reviewer login: approvals given, PRs approved, repositories touched."""
-    return _named_approvals(pr_reviews).groupBy("reviewer_login").agg(
-        F.countDistinct("review_id").alias("approvals"),
-        F.countDistinct("repo_id", "pr_number").alias("prs"),
-        F.countDistinct("repo_id").alias("repos"),
+    reviews = _named_approvals(pr_reviews).select("reviewer_login", *PR_KEY, "review_id").distinct()
+    prs = reviews.groupBy("reviewer_login", *PR_KEY).agg(F.count("*").alias("approvals"))
+    repos = prs.groupBy("reviewer_login", "repo_id").agg(F.sum("approvals").alias("approvals"), F.count("*").alias("prs"))
+    return repos.groupBy("reviewer_login").agg(
+        F.sum("approvals").alias("approvals"), F.sum("prs").alias("prs"), F.count("*").alias("repos")
     )
 
 

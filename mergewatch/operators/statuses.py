@@ -27,7 +27,7 @@ def latest_statuses(commit_statuses: DataFrame, keep_checks: bool = False) -> Da
         *COMMIT_KEY,
         "http_status",
         "state",
-        F.coalesce(F.size("statuses"), F.lit(0)).alias("n_statuses"),
+        F.coalesce(F.array_size("statuses"), F.lit(0)).alias("n_statuses"),
         "fetched_at",
     ]
     if keep_checks:

@@ -38,18 +38,11 @@ def _org_repos(repositories: DataFrame, org: str | None) -> DataFrame:
     return repos
 
 
-# Up to this many repository ids, an organisation's filter is a literal IN list
-# that reaches the Parquet scans (row groups outside the ids' range are
-# skipped); beyond it, the tables are cut by a semi-join instead.
-MAX_REPO_ID_LIST = 10_000
-
-
 def _restrict_to_repos(ids: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    listed = [r[0] for r in ids.limit(MAX_REPO_ID_LIST + 1).collect()]
-    if len(listed) <= MAX_REPO_ID_LIST:
-        keep = F.col("repo_id").isin(listed)
-        return [t.filter(keep) for t in tables]
-    return [lookup_join(t, ids, ["repo_id"], "left_semi", spread=t.columns) for t in tables]
+    """The rows of the given repositories. The range of ids reaches the Parquet scans, which skip row groups outside it."""
+    low, high = ids.agg(F.min("repo_id"), F.max("repo_id")).first()
+    within = F.col("repo_id").between(low, high)
+    return [lookup_join(t.filter(within), ids, ["repo_id"], "left_semi", spread=["repo_id", "fetched_at"]) for t in tables]
 
 
 def build_pr_facts(crawl: Crawl, org: str | None = None) -> DataFrame:

@@ -103,4 +103,3 @@ STATUS_BODY = T.StructType(
 
 # The request key of a stored API response.
 RESPONSE_KEY = ["endpoint", "org_name", "repo_id", "pr_number", "head_sha", "page"]
-RESPONSE_COLUMNS = RESPONSE_KEY + ["http_status", "body", "fetched_at"]

@@ -10,8 +10,8 @@ declares both folder columns as strings, so nothing is inferred).
 * Timestamps are written with microseconds, so they read back equal.
 * Rewriting an organisation replaces its folder whole (a repository renamed or
   gone since the last run disappears) and leaves other organisations alone.
-* Reading uses the fixed schema. A truncated or otherwise malformed file gives
-  no row by default, and fails the read in strict mode.
+* Reading uses the fixed schema. An ill-typed field is null and costs nothing
+  else; a truncated file gives no row. In strict mode both fail the read.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from pyspark.sql import types as T
 
 from mergewatch.operators.joins import lookup_join
 from mergewatch.schemas import DOCUMENT_FILE, FACT_COLUMNS, FACT_ELEMENT
+from mergewatch.session import scratch_path
 
-# Timestamps with microseconds and an explicit zone.
+# Timestamps are written with microseconds and an explicit zone; whole seconds are read as well.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+JSON_TIMESTAMP_READ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # The archive table of documents written by earlier crawls.
 DOCUMENT_ARCHIVE = T.StructType(
@@ -41,10 +43,6 @@ DOCUMENT_ARCHIVE = T.StructType(
 
 _ORG_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
-# Above this many organisations in one write, a run is most likely a mistake
-# (each organisation is replaced by its own overwrite).
-MAX_ORGS_PER_WRITE = 10_000
-
 
 def read_document_archive(spark: SparkSession, root: str) -> DataFrame:
     """The ``repo_documents`` archive table, read with the fixed schema."""
@@ -58,13 +56,13 @@ def write_documents(documents: DataFrame, root: str, parallel_orgs: int = 8) ->
     ``<root>/org=<org>``, which removes repositories gone since the last run
     and leaves other organisations alone. The writes of different
     organisations are independent Spark jobs and run concurrently (up to
-    ``parallel_orgs`` at a time); each is distributed over the executors.
-    Pass a materialized ``documents`` when it is expensive to compute.
+    ``parallel_orgs`` at a time); each is distributed over the executors and
+    reads only its own organisation's rows, which are stored apart first. Two
+    documents for one repository are refused.
     """
-    orgs = [r[0] for r in documents.select("org").distinct().limit(MAX_ORGS_PER_WRITE + 1).collect()]
-    if len(orgs) > MAX_ORGS_PER_WRITE:
-        raise ValueError(f"refusing to rewrite more than {MAX_ORGS_PER_WRITE} organisations at once")
-    folders = {org: _org_folder(root, org) for org in orgs}
+    documents = _stored_by_org(documents.select("org", "repo", "pull_requests"))
+    _refuse_repeats(documents.select("org", "repo"))
+    folders = _org_folders(documents, root)
 
     def write(org: str) -> None:
         (
@@ -77,9 +75,31 @@ def write_documents(documents: DataFrame, root: str, parallel_orgs: int = 8) ->
             .json(folders[org])
         )
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_orgs, len(orgs)))) as pool:
-        list(pool.map(write, orgs))
-    return orgs
+    return _each(folders, write, parallel_orgs)
+
+
+def _stored_by_org(rows: DataFrame) -> DataFrame:
+    """``rows`` stored in one folder for each organisation, so that a filter on ``org`` reads that folder alone."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "by-org")
+    rows.write.partitionBy("org").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _refuse_repeats(documents: DataFrame) -> None:
+    repeated = documents.groupBy("org", "repo").count().filter("count > 1").first()
+    if repeated:
+        raise ValueError(f"{repeated['count']} documents or first elements for {repeated.org}/{repeated.repo}; one file can hold one")
+
+
+def _org_folders(rows: DataFrame, root: str) -> dict[str, str]:
+    return {row.org: _org_folder(root, row.org) for row in rows.select("org").distinct().toLocalIterator()}
+
+
+def _each(folders: dict[str, str], write, parallel_orgs: int) -> list[str]:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_orgs, len(folders)))) as pool:
+        list(pool.map(write, folders))
+    return list(folders)
 
 
 def write_fact_documents(facts: DataFrame, root: str, parallel_orgs: int = 8) -> list[str]:
@@ -116,11 +136,10 @@ def write_fact_documents(facts: DataFrame, root: str, parallel_orgs: int = 8) ->
         firsts.select("org", "repo", F.lit(part).alias("_part"), F.lit(None).cast("bigint").alias("pr_id"), F.lit(text).alias("value"))
         for part, text in ((0, '{"pull_requests":['), (2, "]}"))
     ]
-    lines = elements.unionByName(frame[0]).unionByName(frame[1])
-    orgs = [r[0] for r in firsts.select("org").distinct().limit(MAX_ORGS_PER_WRITE + 1).collect()]
-    if len(orgs) > MAX_ORGS_PER_WRITE:
-        raise ValueError(f"refusing to rewrite more than {MAX_ORGS_PER_WRITE} organisations at once")
-    folders = {org: _org_folder(root, org) for org in orgs}
+    lines = _stored_by_org(elements.unionByName(frame[0]).unionByName(frame[1]))
+    # A repeated lowest pr_id would leave two elements without a comma between them.
+    _refuse_repeats(lines.filter((F.col("_part") == 1) & ~F.col("value").startswith(",")))
+    folders = _org_folders(lines, root)
 
     def write(org: str) -> None:
         (
@@ -133,9 +152,7 @@ def write_fact_documents(facts: DataFrame, root: str, parallel_orgs: int = 8) ->
             .text(folders[org])
         )
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_orgs, len(orgs)))) as pool:
-        list(pool.map(write, orgs))
-    return orgs
+    return _each(folders, write, parallel_orgs)
 
 
 def _org_folder(root: str, org: str) -> str:
@@ -151,18 +168,19 @@ def read_documents(
 ) -> DataFrame:
     """Documents under ``root`` as ``pull_requests, org, repo`` rows, one per file.
 
-    With ``org``, only that organisation's folder is listed and read
-    (partition pruning on the folder column).
+    With ``org``, only that organisation's folder is listed and read.
     """
-    reader = (
-        spark.read.schema(DOCUMENT_FILE)
+    schema = DOCUMENT_FILE if strict else T.StructType([*DOCUMENT_FILE.fields, T.StructField("_unread", T.StringType())])
+    docs = (
+        spark.read.schema(schema)
         .option("multiLine", True)
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .option("mode", "FAILFAST" if strict else "DROPMALFORMED")
+        .option("timestampFormat", JSON_TIMESTAMP_READ_FORMAT)
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_unread")
         .option("pathGlobFilter", "*.{json,txt}")
         .option("basePath", root)
+        .json(root if org is None else _org_folder(root, org))
     )
-    docs = reader.json(root)
-    if org is not None:
-        docs = docs.filter(F.col("org") == org)
-    return docs
+    if strict:
+        return docs
+    return docs.filter(F.col("_unread").isNull() | F.col("pull_requests").isNotNull()).drop("_unread")

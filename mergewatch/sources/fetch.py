@@ -3,8 +3,8 @@
 A crawl has three stages: the organisation's repository list, each
 repository's closed-PR list, then for every merged PR its reviews and the
 combined status of its head commit. Lists are paged (100 per page) and end
-at the first page that failed, is not a non-empty array, or holds fewer than
-100 elements.
+at the first page that failed or is not a non-empty array. A page with fewer
+than 100 elements does not end a list: the API may leave some out.
 
 Every response is stored before the next step uses it (``ResponseStore``),
 so the crawl state *is* the stored responses: which lists still need pages,
@@ -13,7 +13,7 @@ interrupted at any point therefore resumes from its last stored page, and a
 first crawl is a resume from an empty store.
 
 Requests are rows; ``fetch_pages`` sends them from executors with ``mapInPandas``,
-one Arrow batch at a time, through a caller-supplied ``transport``:
+``REQUESTS_PER_CALL`` at a time, through a caller-supplied ``transport``:
 ``transport(requests: pandas.DataFrame) -> pandas.DataFrame`` with columns
 ``http_status`` and ``body``, one row per request (the request rows carry
 ``path`` and the request key). Credentials belong to the transport, never to
@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from mergewatch.operators.joins import lookup_join
 from mergewatch.sources import payloads
 from mergewatch.schemas import PULLS_BODY, RESPONSE_KEY
 from mergewatch.session import materialize
 
-PER_PAGE = 100
+# Requests whose answers are held in memory at once.
+REQUESTS_PER_CALL = 100
 
 # Request paths of the hosting API's REST endpoints, by endpoint.
 REPOS_PATH = "/orgs/%s/repos?per_page=100&page=%d"
@@ -64,7 +66,7 @@ def fetch_pages(requests: DataFrame, transport: Transport, tasks: int = 8) -> Da
     key = list(RESPONSE_KEY)
 
     def call(batches):
-        for batch in batches:
+        for batch in (b.iloc[at : at + REQUESTS_PER_CALL].reset_index(drop=True) for b in batches for at in range(0, len(b), REQUESTS_PER_CALL)):
             answers = transport(batch)
             if len(answers) != len(batch):
                 # A failed task is retried by Spark; the requests are reads, so resending is safe.
@@ -126,7 +128,6 @@ def list_progress(stored: DataFrame) -> DataFrame:
         stored.filter(F.col("endpoint").isin("repos", "pulls", "reviews"))
     )
     usable = payloads.is_usable_list_page(F.col("http_status"), F.col("body"))
-    short = usable & (F.json_array_length("body") < PER_PAGE)
     return rows.groupBy(
         "endpoint",
         "org_name",
@@ -134,7 +135,7 @@ def list_progress(stored: DataFrame) -> DataFrame:
         F.coalesce("pr_number", F.lit(-1)).alias("_number"),
     ).agg(
         F.max("page").alias("_last"),
-        (F.min(F.when(~usable, F.col("page"))).isNotNull() | F.bool_or(short)).alias("_ended"),
+        F.bool_or(~usable).alias("_ended"),
     )
 
 
@@ -199,7 +200,7 @@ def merged_prs(stored: DataFrame, repositories: DataFrame) -> DataFrame:
     )
     merged = pulls.filter((F.col("state") == "closed") & (F.length(F.col("merged_at")) > 0))
     names = repositories.select("org_name", "repo_id", "owner", "repo")
-    return merged.join(names, ["org_name", "repo_id"]).dropDuplicates(
+    return lookup_join(merged, names, ["org_name", "repo_id"], spread=["pr_number"]).dropDuplicates(
         ["org_name", "repo_id", "pr_number", "head_sha"]
     )
 

@@ -7,10 +7,9 @@ lets the audit tell "no reviews" from "reviews could not be fetched".
 
 Bodies are parsed with ``from_json`` against narrow schemas, so only the
 fields used are materialised. A body's shape is checked first: a list body
-must be a JSON array, a status body a JSON object. ``json_array_length`` and
-``json_object_keys`` return NULL for malformed JSON and for the other shape,
-and a body must also end with its closing bracket, which rejects truncated
-text.
+must be a JSON array, a status body a JSON object, and nothing may follow it.
+``json_array_length`` and ``json_object_keys`` return NULL for malformed JSON and
+for the other shape, but ignore text after the value.
 
 List endpoints (``repos``, ``pulls``) are paged. A list is read in page order
 until the first page that failed or is not a non-empty array; pages after it
@@ -34,9 +33,6 @@ from mergewatch.schemas import (
     STATUS_BODY,
 )
 
-# Exact copies of a response row agree on these columns.
-_COPY_KEY = RESPONSE_KEY + ["fetched_at"]
-
 LIST_ENDPOINTS = ("repos", "pulls")
 
 
@@ -50,18 +46,19 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.distinct()
 
 
+def is_one_json_value(body: Column) -> Column:
+    """True iff ``body`` is exactly one JSON value: put before another in an array, it makes two elements."""
+    return F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+
+
 def is_json_array(body: Column) -> Column:
     """True iff ``body`` is a well-formed JSON array (possibly empty)."""
-    return F.coalesce(
-        F.json_array_length(body).isNotNull() & F.rtrim(body).endswith("]"), F.lit(False)
-    )
+    return F.coalesce(F.json_array_length(body).isNotNull() & is_one_json_value(body), F.lit(False))
 
 
 def is_json_object(body: Column) -> Column:
     """True iff ``body`` is a well-formed JSON object."""
-    return F.coalesce(
-        F.json_object_keys(body).isNotNull() & F.rtrim(body).endswith("}"), F.lit(False)
-    )
+    return F.coalesce(F.json_object_keys(body).isNotNull() & is_one_json_value(body), F.lit(False))
 
 
 def is_usable_list_page(status: Column, body: Column) -> Column:
@@ -197,7 +194,7 @@ def scan_commit_status(responses: DataFrame) -> DataFrame:
         "head_sha",
         "http_status",
         F.when(usable, parsed["state"]).alias("state"),
-        F.when(usable, F.coalesce(F.size(parsed["statuses"]), F.lit(0))).cast("int").alias("n_statuses"),
+        F.when(usable, F.coalesce(F.array_size(parsed["statuses"]), F.lit(0))).cast("int").alias("n_statuses"),
         "fetched_at",
     )
 

@@ -4,16 +4,14 @@ import os
 import subprocess
 import sys
 
-from conftest import data_root
 
-
-def test_report_command(spark, scratch):
+def test_report_command(spark, scratch, tables):
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     out = os.path.join(scratch, "report")
     env = {**os.environ, "PYTHONPATH": repo}
     args = [
         sys.executable, "-m", "mergewatch", "report",
-        "--tables", os.path.join(data_root(), "sf0.001"),
+        "--tables", tables["sf0.001"],
         "--output", out,
         "--org", "quillfeather", "--start_date", "2023-01-01", "--show", "5",
     ]

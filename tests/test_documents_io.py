@@ -65,7 +65,7 @@ def test_one_organisation_is_read_by_folder(spark, scratch):
     with contextlib.redirect_stdout(out):
         docs.explain()
     scan = [line for line in out.getvalue().splitlines() if "FileScan" in line][0]
-    assert "PartitionFilters: [" in scan and "zeta" in scan.split("PartitionFilters: [")[1]
+    assert "org=zeta" in scan.split("Location: ")[1]
 
 
 def test_truncated_file_is_dropped_by_default_and_fails_in_strict_mode(spark, scratch):
@@ -132,3 +132,30 @@ def test_fact_documents_are_streamed_into_one_file_per_repository(spark, scratch
     assert sorted(map(tuple, back.select("org", "repo", "pos", *FACT_COLUMNS).collect()), key=repr) == sorted(
         map(tuple, expected.collect()), key=repr
     )
+
+
+def test_whole_second_times_and_ill_typed_fields_are_read(spark, scratch):
+    # Made-up documents: as other tools write them, with one wrong field, and cut off.
+    element = '{"repo_id": 7, "pr_id": %d, "merged_at": "2024-03-01T10:00:00Z", "approvers": %s, "CHECKS_PASSED": true}'
+    texts = {
+        "good": '{\n    "pull_requests": [\n' + element % (1, "2") + "]\n}",
+        "typed": '{"pull_requests": [' + element % (2, '"two"') + "," + element % (3, "1") + "]}",
+        "cut": '{"pull_requests": [' + element % (4, "2") + ', {"repo_id"',
+    }
+    for repo, text in texts.items():
+        folder = os.path.join(scratch, "org=acme", f"repo={repo}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-0.json"), "w") as file:
+            file.write(text)
+    rows = flatten_documents(read_documents(spark, scratch, org="acme")).orderBy("pr_id").collect()
+    time = datetime(2024, 3, 1, 10)
+    assert [(r.pr_id, r.merged_at, r.approvers, r.CHECKS_PASSED) for r in rows] == [
+        (1, time, 2, "true"), (2, time, None, "true"), (3, time, 1, "true"),
+    ]
+
+
+def test_two_documents_for_one_repository_are_refused(spark, scratch):
+    t = datetime(2024, 3, 1, tzinfo=UTC)
+    docs = _docs(spark, [("acme", "a", [_fact("a", 1, t)]), ("acme", "a", [_fact("a", 2, t)])])
+    with pytest.raises(ValueError, match="acme/a"):
+        write_documents(docs, scratch)

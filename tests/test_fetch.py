@@ -44,7 +44,7 @@ def fake_api():
         pages[f"/repos/Acme/repo-0/commits/{SHA.format(n)}/status"] = (200, json.dumps(status))
 
     def transport(requests: pd.DataFrame) -> pd.DataFrame:
-        answers = [pages.get(path, (200, "[]") if "pulls?" in path else (404, '{"message": "Not Found"}')) for path in requests["path"]]
+        answers = [pages.get(path, (200, "[]") if "per_page" in path else (404, '{"message": "Not Found"}')) for path in requests["path"]]
         return pd.DataFrame({"http_status": [a[0] for a in answers], "body": [a[1] for a in answers]})
 
     return transport

@@ -70,7 +70,7 @@ def test_one_organisation_is_cut_in_every_scan(spark, folder):
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block]
     for table in ("pull_requests", "pr_reviews", "review_fetches", "commit_statuses"):
         block = [b for b in scans if f"{table}.parquet" in b][0]
-        assert "In(repo_id, [" in block.split("PushedFilters:")[1], table
+        assert "GreaterThanOrEqual(repo_id," in block.split("PushedFilters:")[1], table
 
 
 def test_repository_lookup_is_broadcast_or_salted(spark, folder):
