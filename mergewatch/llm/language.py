@@ -101,7 +101,7 @@ def language_of(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("struct<lang string, score double>")
     def identified(texts: pa.Array) -> pa.Array:
-        found = [predict(value, shared.value) for value in texts.to_pylist()]
+        found = [predict(value.as_py(), shared.value) for value in texts]
         langs, scores = zip(*found, strict=True) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 

@@ -65,7 +65,7 @@ def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        values = np.fromiter((simhash(t, shingle) for t in texts.cast(pa.binary()).to_pylist()), np.uint64, len(texts))
+        values = np.fromiter((simhash(t.as_py(), shingle) for t in texts.cast(pa.binary())), np.uint64, len(texts))
         return pa.array(values.view(np.int64))
 
     return fingerprints(text_or_empty(text))

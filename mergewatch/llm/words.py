@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that one worker remembers, about 200 bytes each. Beyond it words are still encoded, only not kept.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 400_000
 #: Text that is held in token form at once; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
 #: Words given to the tokenizer at once; what it returns for each is large.
