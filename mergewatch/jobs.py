@@ -51,6 +51,11 @@ def join_repos(spark: SparkSession, root: str) -> DataFrame:
     return listings.join_repos(_t(spark, root, "pull_requests"), _t(spark, root, "repositories"))
 
 
+def repo_pull_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository, its closed and merged PRs and when the last one was merged."""
+    return listings.repo_pull_summary(_t(spark, root, "pull_requests"), _t(spark, root, "repositories"))
+
+
 def repos_with_merges(spark: SparkSession, root: str) -> DataFrame:
     """Repositories that get a document and report rows."""
     return listings.repos_with_merges(

@@ -51,6 +51,23 @@ def merged_listings(pull_requests: DataFrame) -> DataFrame:
     )
 
 
+def repo_pull_summary(pull_requests: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Per repository: closed PRs, merged PRs, and the latest merge; repositories without PRs included."""
+    merged_at = parse_instant("merged_at")
+    totals = (
+        current_listings(pull_requests)
+        .filter(_is_closed())
+        .groupBy("repo_id")
+        .agg(
+            F.count("*").alias("total_prs"),
+            F.count(merged_at).alias("merged_prs"),
+            F.max(merged_at).alias("last_merged_at"),
+        )
+    )
+    repos = repositories.select("repo_id", "org_name", "repo_name")
+    return repos.join(totals, "repo_id", "left").fillna(0, ["total_prs", "merged_prs"])
+
+
 def merged_pulls(pull_requests: DataFrame) -> DataFrame:
     """Merged PRs before any review or status lookup.
 
@@ -147,6 +164,13 @@ SELECT l.pr_id, l.repo_id, l.number AS pr_number, r.repo_name, r.owner_login AS
 FROM ({CURRENT_LISTINGS_SQL}) l JOIN repositories r ON l.repo_id = r.repo_id
 """
 
+REPO_PULL_SUMMARY_SQL = f"""
+SELECT r.repo_id, r.org_name, r.repo_name, count(l.pr_id) AS total_prs, count(l.merged_ts) AS merged_prs,
+       max(l.merged_ts) AS last_merged_at
+FROM repositories r LEFT JOIN (SELECT * FROM ({CURRENT_LISTINGS_SQL}) WHERE is_closed) l ON l.repo_id = r.repo_id
+GROUP BY r.repo_id, r.org_name, r.repo_name
+"""
+
 REPOS_WITH_MERGES_SQL = f"""
 SELECT repo_id, org_name, repo_name FROM repositories
 WHERE repo_id IN (SELECT repo_id FROM ({MERGED_PULLS_SQL}))
