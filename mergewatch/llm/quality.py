@@ -27,7 +27,7 @@ MAX_REPEATED_PERCENT = 30
 #: Frequent short words of English, German, French and Spanish.
 STOP_WORDS = (
     "a", "and", "are", "be", "by", "for", "from", "in", "is", "it", "of", "on", "or", "that", "the", "this", "to", "was", "with",
-    "das", "den", "der", "des", "die", "ein", "eine", "für", "im", "ist", "mit", "nicht", "sch", "sich", "und", "von", "zu",
+    "das", "den", "der", "des", "die", "ein", "eine", "für", "im", "ist", "mit", "nicht", "sich", "sie", "und", "von", "zu",
     "au", "avec", "dans", "de", "du", "elle", "en", "est", "et", "il", "la", "le", "les", "pour", "que", "qui", "un", "une",
     "con", "del", "el", "es", "las", "lo", "los", "no", "para", "por", "se", "su", "una", "y",
 )
