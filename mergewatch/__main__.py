@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     transform = commands.add_parser("transform", help="compliance report from JSON documents")
     transform.add_argument("--documents", required=True, help="root of org=<org>/repo=<repo> folders")
     transform.add_argument("--output", required=True, help="Parquet path to replace")
+    transform.add_argument("--plain_files", action="store_true", help="documents are <org>/<repo>.json files")
     transform.add_argument("--strict", action="store_true", help="fail on a malformed document")
     transform.add_argument("--quarantine", help="Parquet path for elements lacking an id, repository or merge time")
     _filter_options(transform)
@@ -56,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     extract_cmd.add_argument("--tables", required=True, help="folder holding api_responses.parquet")
     extract_cmd.add_argument("--documents", required=True, help="root of the document folders")
     extract_cmd.add_argument("--failures", required=True, help="Parquet path for failed requests")
+    extract_cmd.add_argument("--org", help="only this organisation, as requested in the crawl")
 
     args = parser.parse_args(argv)
     spark = build_session()
@@ -72,10 +74,11 @@ def main(argv: list[str] | None = None) -> None:
             show_rows=args.show,
             strict=args.strict,
             quarantine_path=args.quarantine,
+            plain_files=args.plain_files,
             **_options(args),
         )
     else:
-        jobs.extract_org_documents(spark, args.tables, args.documents, args.failures)
+        jobs.extract_org_documents(spark, args.tables, args.documents, args.failures, args.org)
 
 
 if __name__ == "__main__":

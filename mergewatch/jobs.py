@@ -21,10 +21,10 @@ from mergewatch.functions.verdicts import with_verdicts
 from mergewatch.operators import documents as docops
 from mergewatch.operators import listings, reviews, statuses
 from mergewatch.plans import documents_report, extract, facts, report_views, summaries
-from mergewatch.schemas import FACT_COLUMNS, REPORT_COLUMNS
+from mergewatch.schemas import DOCUMENT_FILE, FACT_COLUMNS, REPORT_COLUMNS
 from mergewatch.session import materialize, scratch_path
 from mergewatch.sources import documents as docstore
-from mergewatch.sources import payloads, sinks
+from mergewatch.sources import fetch, payloads, sinks
 from mergewatch.sources.tables import read_crawl, read_table
 from mergewatch.streaming.upsert import UpsertTable
 
@@ -423,6 +423,7 @@ def run_document_report(
     show_rows: int = 20,
     strict: bool = False,
     quarantine_path: str | None = None,
+    plain_files: bool = False,
     **options,
 ) -> DataFrame:
     """The document transform as a batch job over a folder of JSON documents.
@@ -432,10 +433,10 @@ def run_document_report(
     overwrites ``output_path`` with Parquet, newest merge first. With
     ``quarantine_path``, elements lacking an id, a repository or a merge time
     are written there (with their document's org and repo) and only the valid
-    elements are reported.
+    elements are reported. ``plain_files`` reads ``<org>/<repo>.json`` files.
     """
     filter_predicates(**options)  # validate the options before reading anything
-    docs = docstore.read_documents(spark, documents_root, org=org, strict=strict)
+    docs = docstore.read_documents(spark, documents_root, org, strict, plain_files)
     if quarantine_path:
         docs = materialize(docs)
         docops.invalid_elements(docs).write.mode("overwrite").parquet(quarantine_path)
@@ -583,19 +584,48 @@ def extract_org_documents(
     root: str,
     documents_root: str | None = None,
     failures_path: str | None = None,
+    org: str | None = None,
 ) -> DataFrame:
-    """The extract step from stored pages: one JSON document per repository with merges.
+    """The extract step from stored pages (of one organisation): one JSON document per repository with merges.
 
     Writes the documents under ``documents_root`` (each organisation's folder
     replaced whole) and the crawl's failed requests to ``failures_path``;
     returns the written documents read back, one row per element with ``pos``.
     """
+    responses = _responses(spark, root)
+    if org is not None:
+        responses = responses.filter(F.col("org_name") == org)
+    return _extracted(spark, responses, documents_root, failures_path, org)
+
+
+def _extracted(
+    spark: SparkSession, responses: DataFrame, documents_root: str | None, failures_path: str | None, org: str | None
+) -> DataFrame:
     documents_root = documents_root or scratch_path(spark, "documents")
     failures_path = failures_path or scratch_path(spark, "fetch-failures")
-    responses = _responses(spark, root)
-    docstore.write_fact_documents(materialize(extract.facts_from_responses(responses)), documents_root)
+    written = docstore.write_fact_documents(materialize(extract.facts_from_responses(responses)), documents_root)
     payloads.fetch_failures(responses).write.mode("overwrite").parquet(failures_path)
-    return extract.flat_documents(docstore.read_documents(spark, documents_root))
+    if not written:
+        return extract.flat_documents(spark.createDataFrame([], DOCUMENT_FILE))
+    return extract.flat_documents(docstore.read_documents(spark, documents_root, org))
+
+
+def crawl_org_documents(
+    spark: SparkSession,
+    org: str,
+    transport: fetch.Transport,
+    store_path: str,
+    documents_root: str | None = None,
+    failures_path: str | None = None,
+) -> DataFrame:
+    """Crawl one organisation and write its documents, as ``extract_org_documents`` does from stored pages.
+
+    ``transport`` sends the requests (see ``mergewatch.sources.fetch``). All
+    responses are kept under ``store_path``; run the job again with the same
+    path to go on after a stop.
+    """
+    responses = fetch.crawl(spark, [org], transport, fetch.ResponseStore(spark, store_path))
+    return _extracted(spark, responses.filter(F.col("org_name") == org), documents_root, failures_path, org)
 
 
 def compliance_report_from_responses(

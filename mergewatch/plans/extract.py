@@ -46,8 +46,7 @@ def flat_documents(documents: DataFrame) -> DataFrame:
 
 def _repositories(rows: DataFrame) -> DataFrame:
     # A repository listed on two kept pages is one repository of its org.
-    pages = payloads.kept_list_pages(rows.filter(F.col("endpoint") == "repos"))
-    repos = pages.select("org_name", F.explode(F.from_json("body", REPOS_BODY)).alias("e")).select(
+    repos = payloads.list_elements(rows, "repos", REPOS_BODY, ["org_name"]).select(
         "org_name",
         F.col("e.id").alias("repo_id"),
         F.col("e.name").alias("repo_name"),
@@ -57,27 +56,20 @@ def _repositories(rows: DataFrame) -> DataFrame:
 
 
 def _merged_pulls(rows: DataFrame) -> DataFrame:
-    pages = payloads.kept_list_pages(rows.filter(F.col("endpoint") == "pulls"))
-    pulls = pages.select(
-        "org_name", "repo_id", "fetched_at", "page", F.explode(F.from_json("body", PULLS_BODY)).alias("e")
-    ).select("org_name", "repo_id", "fetched_at", "page", *payloads.pull_columns())
+    listed = ["org_name", "repo_id", "fetched_at", "page"]
+    pulls = payloads.list_elements(rows, "pulls", PULLS_BODY, listed).select(*listed, *payloads.pull_columns())
     merged = pulls.filter((F.col("state") == "closed") & F.col("merged_at").isNotNull())
     return latest_rows(merged, ["pr_id"], ["fetched_at", "page"]).drop("fetched_at", "page", "state")
 
 
 def _approvals(rows: DataFrame) -> DataFrame:
     """Per PR with a reviews response: approving elements, NULL unless every page is usable."""
-    latest = latest_rows(
-        rows.filter(F.col("endpoint") == "reviews"), ["repo_id", "pr_number", "page"]
+    approving = F.size(F.filter("parsed", lambda r: r["state"] == "APPROVED"))
+    pages = payloads.parsed_responses(rows, "reviews", REVIEWS_BODY).select(
+        "repo_id", "pr_number", "page", "fetched_at", "is_list", F.when(F.col("is_list"), approving).alias("approving")
     )
-    usable = F.coalesce(
-        (F.col("http_status") == 200) & payloads.is_json_array(F.col("body")), F.lit(False)
-    )
-    approving = F.size(
-        F.filter(F.from_json("body", REVIEWS_BODY), lambda r: r["state"] == "APPROVED")
-    )
-    return latest.groupBy("repo_id", "pr_number").agg(
-        F.when(F.bool_and(usable), F.sum(F.when(usable, approving))).cast("int").alias("approvers")
+    return latest_rows(pages, ["repo_id", "pr_number", "page"]).groupBy("repo_id", "pr_number").agg(
+        F.when(F.bool_and("is_list"), F.sum("approving")).cast("int").alias("approvers")
     )
 
 
@@ -97,11 +89,9 @@ def _status_flags(rows: DataFrame) -> DataFrame:
 
 def facts_from_responses(responses: DataFrame) -> DataFrame:
     """The twelve fact columns for every merged PR of a kept repository of the crawl."""
-    rows = payloads.distinct_responses(responses)
-    merged = _merged_pulls(rows)
-    facts = lookup_join(merged, _repositories(rows), ["org_name", "repo_id"])
-    facts = facts.join(_approvals(rows), ["repo_id", "pr_number"], "left")
-    facts = facts.join(_status_flags(rows), ["repo_id", "head_sha"], "left")
+    facts = lookup_join(_merged_pulls(responses), _repositories(responses), ["org_name", "repo_id"])
+    facts = facts.join(_approvals(responses), ["repo_id", "pr_number"], "left")
+    facts = facts.join(_status_flags(responses), ["repo_id", "head_sha"], "left")
     found = F.col("_status_found").isNotNull()
     return facts.select(
         *FACT_COLUMNS[:-2],

@@ -10,6 +10,9 @@ declares both folder columns as strings, so nothing is inferred).
 * Timestamps are written with microseconds, so they read back equal.
 * Rewriting an organisation replaces its folder whole (a repository renamed or
   gone since the last run disappears) and leaves other organisations alone.
+* Folders that hold a plain ``<org>/<repo>.json`` for each repository can be
+  read too (``plain_files``). Spark skips those whose name starts with ``.`` or
+  ``_``; rename them first.
 * Reading uses the fixed schema. An ill-typed field is null and costs nothing
   else; a truncated file gives no row. In strict mode both fail the read.
 """
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mergewatch.operators.joins import lookup_join
-from mergewatch.schemas import DOCUMENT_FILE, FACT_COLUMNS, FACT_ELEMENT
+from mergewatch.schemas import DOCUMENT_BODY, DOCUMENT_FILE, FACT_COLUMNS, FACT_ELEMENT
 from mergewatch.session import scratch_path
 
 # Timestamps are written with microseconds and an explicit zone; whole seconds are read as well.
@@ -155,32 +158,44 @@ def write_fact_documents(facts: DataFrame, root: str, parallel_orgs: int = 8) ->
     return _each(folders, write, parallel_orgs)
 
 
-def _org_folder(root: str, org: str) -> str:
+def _checked(org: str) -> str:
     # Organisation logins are letters, digits, '.', '_' and '-', which need no
-    # escaping in a partition folder name; anything else is refused.
+    # escaping in a folder name; anything else is refused.
     if not org or not _ORG_NAME.fullmatch(org):
         raise ValueError(f"unexpected organisation name {org!r}")
-    return f"{root.rstrip('/')}/org={org}"
+    return org
+
+
+def _org_folder(root: str, org: str) -> str:
+    return f"{root.rstrip('/')}/org={_checked(org)}"
 
 
 def read_documents(
-    spark: SparkSession, root: str, org: str | None = None, strict: bool = False
+    spark: SparkSession, root: str, org: str | None = None, strict: bool = False, plain_files: bool = False
 ) -> DataFrame:
     """Documents under ``root`` as ``pull_requests, org, repo`` rows, one per file.
 
-    With ``org``, only that organisation's folder is listed and read.
+    With ``org``, only that organisation's folder is listed and read. With
+    ``plain_files`` they are ``<org>/<repo>.json`` instead of partition folders.
     """
-    schema = DOCUMENT_FILE if strict else T.StructType([*DOCUMENT_FILE.fields, T.StructField("_unread", T.StringType())])
-    docs = (
+    fields = DOCUMENT_BODY if plain_files else DOCUMENT_FILE
+    schema = fields if strict else T.StructType([*fields.fields, T.StructField("_unread", T.StringType())])
+    reader = (
         spark.read.schema(schema)
         .option("multiLine", True)
         .option("timestampFormat", JSON_TIMESTAMP_READ_FORMAT)
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_unread")
         .option("pathGlobFilter", "*.{json,txt}")
-        .option("basePath", root)
-        .json(root if org is None else _org_folder(root, org))
     )
+    if plain_files:
+        folder = "*" if org is None else _checked(org)
+        place = F.col("_metadata.file_path")
+        docs = reader.json(f"{root.rstrip('/')}/{folder}/*.json").withColumns(
+            {"org": F.regexp_extract(place, r"([^/]+)/[^/]+$", 1), "repo": F.regexp_extract(place, r"([^/]+)\.json$", 1)}
+        )
+    else:
+        docs = reader.option("basePath", root).json(root if org is None else _org_folder(root, org))
     if strict:
         return docs
     return docs.filter(F.col("_unread").isNull() | F.col("pull_requests").isNotNull()).drop("_unread")

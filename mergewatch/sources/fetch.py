@@ -124,9 +124,7 @@ def _request_columns(path: Column, page: Column | None = None, head_sha: Column
 
 def list_progress(stored: DataFrame) -> DataFrame:
     """Per stored list (any list endpoint): its last page and whether it has ended."""
-    rows = payloads.distinct_responses(
-        stored.filter(F.col("endpoint").isin("repos", "pulls", "reviews"))
-    )
+    rows = stored.filter(F.col("endpoint").isin("repos", "pulls", "reviews"))
     usable = payloads.is_usable_list_page(F.col("http_status"), F.col("body"))
     return rows.groupBy(
         "endpoint",
@@ -187,10 +185,7 @@ def merged_prs(stored: DataFrame, repositories: DataFrame) -> DataFrame:
 
     ``repositories`` is ``repository_lists`` of the same store.
     """
-    pages = payloads.list_pages(stored, "pulls")
-    pulls = pages.select(
-        "org_name", "repo_id", F.explode(F.from_json("body", PULLS_BODY)).alias("e")
-    ).select(
+    pulls = payloads.list_elements(stored, "pulls", PULLS_BODY, ["org_name", "repo_id"]).select(
         "org_name",
         "repo_id",
         F.col("e.number").alias("pr_number"),

@@ -68,8 +68,27 @@ def is_usable_list_page(status: Column, body: Column) -> Column:
     )
 
 
-def kept_list_pages(rows: DataFrame) -> DataFrame:
-    """List pages of ``rows`` (already de-duplicated) before their list's stopping page.
+def parsed_responses(responses: DataFrame, endpoint: str, schema) -> DataFrame:
+    """Responses of one endpoint with ``parsed`` in place of the body, repeats kept.
+
+    A digest of the body stays, so that exact repeats can be told from other
+    answers without shuffling the text. ``usable_page`` is ``is_usable_list_page``.
+    """
+    status, body = F.col("http_status"), F.col("body")
+    return responses.filter(F.col("endpoint") == endpoint).select(
+        *RESPONSE_KEY,
+        "http_status",
+        "fetched_at",
+        F.sha2(body, 256).alias("body_digest"),
+        is_usable_list_page(status, body).alias("usable_page"),
+        F.coalesce((status == 200) & is_json_array(body), F.lit(False)).alias("is_list"),
+        F.coalesce((status == 200) & is_json_object(body), F.lit(False)).alias("is_object"),
+        F.from_json(body, schema).alias("parsed"),
+    )
+
+
+def kept_list_pages(rows: DataFrame, usable: Column | None = None) -> DataFrame:
+    """List pages of ``rows`` before their list's stopping page; ``usable`` tells pages that do not stop it.
 
     The stopping page of each list is a hash aggregation (combined map-side, so
     a repository with a huge PR list reduces to one partial row per task) and
@@ -80,13 +99,13 @@ def kept_list_pages(rows: DataFrame) -> DataFrame:
         "_list_repo", F.coalesce(F.col("repo_id"), F.lit(-1))
     )
     key = ["endpoint", "org_name", "_list_repo"]
+    if usable is None:
+        usable = is_usable_list_page(F.col("http_status"), F.col("body"))
     # One small row per list, stored once: the size check and the join then
     # read it instead of parsing every page body twice.
     stops = materialize(
         lists.groupBy(*key).agg(
-            F.min(
-                F.when(~is_usable_list_page(F.col("http_status"), F.col("body")), F.col("page"))
-            ).alias("_stop")
+            F.min(F.when(~usable, F.col("page"))).alias("_stop")
         )
     )
     return (
@@ -107,21 +126,15 @@ def valid_pages(responses: DataFrame) -> DataFrame:
     return kept_list_pages(rows).unionByName(others)
 
 
-def list_pages(responses: DataFrame, endpoint: str) -> DataFrame:
-    """The kept pages of the ``endpoint`` lists (``repos`` or ``pulls``), repeats removed."""
-    rows = distinct_responses(responses.filter(F.col("endpoint") == endpoint))
-    return kept_list_pages(rows)
-
-
-def _elements(pages: DataFrame, endpoint: str, schema, keep: list[str]) -> DataFrame:
-    return pages.filter(F.col("endpoint") == endpoint).select(
-        *keep, F.explode(F.from_json("body", schema)).alias("e")
-    )
+def list_elements(responses: DataFrame, endpoint: str, schema, keep: list[str]) -> DataFrame:
+    """``keep`` and one element ``e`` for each entry of the kept ``endpoint`` pages (``repos`` or ``pulls``), repeated pages removed."""
+    pages = kept_list_pages(parsed_responses(responses, endpoint, schema), F.col("usable_page"))
+    return pages.distinct().select(*keep, F.explode("parsed").alias("e"))
 
 
 def scan_repos(responses: DataFrame) -> DataFrame:
     """One row per repository element of the kept ``repos`` pages, tagged with the requested org."""
-    return _elements(list_pages(responses, "repos"), "repos", REPOS_BODY, ["org_name"]).select(
+    return list_elements(responses, "repos", REPOS_BODY, ["org_name"]).select(
         F.col("e.id").alias("repo_id"),
         F.col("e.name").alias("repo_name"),
         F.col("e.owner.login").alias("repo_owner"),
@@ -143,24 +156,15 @@ def pull_columns() -> list[Column]:
 
 def scan_pulls(responses: DataFrame) -> DataFrame:
     """One row per PR element of the kept ``pulls`` pages; a missing state means closed."""
-    return _elements(list_pages(responses, "pulls"), "pulls", PULLS_BODY, ["repo_id"]).select(
+    return list_elements(responses, "pulls", PULLS_BODY, ["repo_id"]).select(
         "repo_id", *pull_columns()
     )
 
 
-def _good_reviews(responses: DataFrame) -> DataFrame:
-    return distinct_responses(
-        responses.filter(
-            (F.col("endpoint") == "reviews")
-            & (F.col("http_status") == 200)
-            & is_json_array(F.col("body"))
-        )
-    )
-
-
 def scan_reviews(responses: DataFrame) -> DataFrame:
     """Reviewer and state of every review in a successful reviews response (case kept)."""
-    return _elements(_good_reviews(responses), "reviews", REVIEWS_BODY, ["repo_id", "pr_number"]).select(
+    good = parsed_responses(responses, "reviews", REVIEWS_BODY).filter("is_list").distinct()
+    return good.select("repo_id", "pr_number", F.explode("parsed").alias("e")).select(
         "repo_id",
         "pr_number",
         F.col("e.user.login").alias("reviewer"),
@@ -174,7 +178,7 @@ def review_fetch_outcomes(responses: DataFrame) -> DataFrame:
     ``ok`` iff every response is HTTP 200 with an array body; ``http_status``
     is 200 or the smallest failing status; ``pages`` counts distinct pages.
     """
-    reviews = distinct_responses(responses.filter(F.col("endpoint") == "reviews"))
+    reviews = responses.filter(F.col("endpoint") == "reviews")  # repeats change none of the values below
     status = F.col("http_status")
     good = F.coalesce((status == 200) & is_json_array(F.col("body")), F.lit(False))
     return reviews.groupBy("repo_id", "pr_number").agg(
@@ -186,9 +190,8 @@ def review_fetch_outcomes(responses: DataFrame) -> DataFrame:
 
 def scan_commit_status(responses: DataFrame) -> DataFrame:
     """Combined state and number of checks per status response; failed fetches kept with NULLs."""
-    rows = distinct_responses(responses.filter(F.col("endpoint") == "status"))
-    usable = F.coalesce((F.col("http_status") == 200) & is_json_object(F.col("body")), F.lit(False))
-    parsed = F.from_json("body", STATUS_BODY)
+    rows = parsed_responses(responses, "status", STATUS_BODY).distinct()
+    usable, parsed = F.col("is_object"), F.col("parsed")
     return rows.select(
         "repo_id",
         "head_sha",

@@ -159,3 +159,28 @@ def test_two_documents_for_one_repository_are_refused(spark, scratch):
     docs = _docs(spark, [("acme", "a", [_fact("a", 1, t)]), ("acme", "a", [_fact("a", 2, t)])])
     with pytest.raises(ValueError, match="acme/a"):
         write_documents(docs, scratch)
+
+
+def test_plain_files_are_read_by_organisation(spark, scratch):
+    # Made-up documents, indented as a JSON writer of another tool leaves them; one is cut off.
+    text = """{
+    "pull_requests": [
+        {"repo_id": 7, "repo_name": "%s", "org_name": "%s", "pr_id": %d,
+         "merged_at": "2024-03-01T10:00:00Z", "approvers": 2, "has_checks": true, "CHECKS_PASSED": true}
+    ]
+}"""
+    for org, repo, pr_id in (("acme", "Billing_API", 1), ("acme", "007", 2), ("acme", "cut", 3), ("zeta", "z.js", 4)):
+        os.makedirs(os.path.join(scratch, org), exist_ok=True)
+        whole = text % (repo, org, pr_id)
+        with open(os.path.join(scratch, org, f"{repo}.json"), "w") as file:
+            file.write(whole[:-60] if repo == "cut" else whole)
+    time = datetime(2024, 3, 1, 10)
+
+    def rows(org=None):
+        docs = read_documents(spark, scratch, org, plain_files=True)
+        elements = docs.select("org", "repo", F.explode("pull_requests").alias("e"))
+        return sorted((r.org, r.repo, r.e.pr_id, r.e.merged_at, r.e.CHECKS_PASSED) for r in elements.collect())
+
+    acme = [("acme", "007", 2, time, "true"), ("acme", "Billing_API", 1, time, "true")]
+    assert rows("acme") == acme
+    assert rows() == [*acme, ("zeta", "z.js", 4, time, "true")]

@@ -8,6 +8,7 @@ import json
 import pandas as pd
 from pyspark.sql import functions as F
 
+from mergewatch import jobs
 from mergewatch.plans.extract import report_from_responses
 from mergewatch.schemas import RESPONSE_KEY
 from mergewatch.sources.fetch import ResponseStore, crawl, pending_requests
@@ -80,3 +81,13 @@ def test_an_interrupted_crawl_resumes_where_it_stopped(spark, scratch):
     resumed = crawl(spark, ["acme"], fake_api(), ResponseStore(spark, f"{scratch}/partial"), tasks=4)
     assert resumed.groupBy(*RESPONSE_KEY).count().filter(F.col("count") > 1).count() == 0
     assert _report(resumed) == _report(full)
+
+
+def test_a_crawl_ends_in_documents(spark, scratch):
+    rows = jobs.crawl_org_documents(spark, "acme", fake_api(), f"{scratch}/store", f"{scratch}/docs", f"{scratch}/failures")
+    merged = [n for n in range(1, 104) if n % 3]
+    assert [(r.repo, r.pr_number, r.approvers) for r in rows.orderBy("pos").collect()] == [("repo-0", n, n % 2) for n in merged]
+    failed = spark.read.parquet(f"{scratch}/failures").collect()
+    assert [(r.endpoint, r.repo_id, r.page, r.http_status) for r in failed] == [("pulls", 101, 1, 502)]
+    # An organisation that the API does not know has no documents.
+    assert jobs.crawl_org_documents(spark, "nobody", fake_api(), f"{scratch}/other").count() == 0

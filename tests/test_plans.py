@@ -6,6 +6,8 @@ import io
 import pytest
 
 from mergewatch import jobs
+from mergewatch.sources.tables import read_crawl
+from mergewatch.streaming.listings import prepare_evidence, report_rows
 
 
 def _plan(df) -> str:
@@ -84,3 +86,23 @@ def test_repository_lookup_is_broadcast_or_salted(spark, folder):
             assert not keys.startswith("Left keys [1]: [repo_id"), block
     lookups = [b for b in blocks if "BroadcastHashJoin" in b.splitlines()[0] and "Left keys [1]: [repo_id" in b]
     assert lookups
+
+
+SCANS = [jobs.scan_repos, jobs.scan_pulls, jobs.scan_reviews, jobs.scan_commit_status, jobs.review_fetch_outcomes]
+
+
+@pytest.mark.parametrize("job", SCANS, ids=[j.__name__ for j in SCANS])
+def test_response_bodies_are_not_shuffled(spark, folder, job):
+    blocks = [b for b in _plan(job(spark, folder)).split("\n\n") if ") Exchange" in b.lstrip().split("\n")[0]]
+    assert blocks
+    for block in blocks:
+        assert "body#" not in block, block
+
+
+def test_a_micro_batch_cuts_the_evidence_before_any_shuffle(spark, folder):
+    crawl = read_crawl(spark, folder)
+    evidence = prepare_evidence(crawl)
+    plan = _plan(report_rows(crawl.pull_requests.limit(5), evidence))
+    assert plan.count("Join type: LeftSemi") == 2
+    cuts = [b for b in plan.split("\n\n") if "Join type: LeftSemi" in b]
+    assert all("BroadcastHashJoin" in b.lstrip().splitlines()[0] for b in cuts)
