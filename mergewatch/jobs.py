@@ -177,8 +177,8 @@ def compliance_report(spark: SparkSession, root: str, org: str | None = None) ->
     return facts.newest_first(facts.compliance_report(read_crawl(spark, root), org))
 
 
-def _report(spark: SparkSession, root: str, org: str | None = None) -> DataFrame:
-    return facts.compliance_report(read_crawl(spark, root), org)
+def _report(spark: SparkSession, root: str, org: str | None = None, repo: str | None = None) -> DataFrame:
+    return facts.compliance_report(read_crawl(spark, root), org, repo)
 
 
 def newest_first(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +200,8 @@ def filtered_report(
     inclusive), ``passed_CR``, ``PR_merged``, ``author``, ``repo``,
     ``passed_checks``, ``is_compliant``; see ``mergewatch.functions.filters``.
     """
-    return facts.newest_first(apply_filters(_report(spark, root, org), **options))
+    filter_predicates(**options)  # validate the options before reading anything
+    return facts.newest_first(apply_filters(_report(spark, root, org, options.get("repo")), **options))
 
 
 def passed_code_review(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +287,7 @@ def run_compliance_report(
     ``show_rows`` rows and returns the written report in that order.
     """
     filter_predicates(**options)  # validate the options before reading anything
-    report = apply_filters(_report(spark, root, org), **options)
+    report = apply_filters(_report(spark, root, org, options.get("repo")), **options)
     return _stored_report(spark, report, output_path or scratch_path(spark, "report"), show_rows)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mergewatch.functions.filters import repo_contains
 from mergewatch.functions.verdicts import with_verdicts
 from mergewatch.operators.joins import lookup_join
 from mergewatch.operators.listings import (
@@ -31,10 +32,12 @@ from mergewatch.schemas import FACT_COLUMNS, REPORT_COLUMNS
 from mergewatch.sources.tables import Crawl
 
 
-def _org_repos(repositories: DataFrame, org: str | None) -> DataFrame:
+def _audited_repos(repositories: DataFrame, org: str | None, repo: str | None) -> DataFrame:
     repos = repository_dimension(repositories)
     if org is not None:
         repos = repos.filter(F.col("org_name") == org)
+    if repo:
+        repos = repos.filter(repo_contains(repo))
     return repos
 
 
@@ -45,17 +48,18 @@ def _restrict_to_repos(ids: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     return [lookup_join(t.filter(within), ids, ["repo_id"], "left_semi", spread=["repo_id", "fetched_at"]) for t in tables]
 
 
-def build_pr_facts(crawl: Crawl, org: str | None = None) -> DataFrame:
+def build_pr_facts(crawl: Crawl, org: str | None = None, repo: str | None = None) -> DataFrame:
     """The twelve fact columns for every merged PR of a known repository.
 
     With ``org``, only that organisation's repositories (``org_name`` exactly as
-    requested) are audited, and the listing, review and status tables are cut
-    to them in the scan, before anything is shuffled.
+    requested) are audited; with ``repo``, only those whose name contains it
+    (ignoring case). The listing, review and status tables are then cut to
+    these repositories in the scan, before anything is shuffled.
     """
-    repos = _org_repos(crawl.repositories, org)
+    repos = _audited_repos(crawl.repositories, org, repo)
     reviews, fetches, statuses = crawl.pr_reviews, crawl.review_fetches, crawl.commit_statuses
     pulls = crawl.pull_requests
-    if org is not None:
+    if org is not None or repo:
         pulls, reviews, fetches, statuses = _restrict_to_repos(
             repos.select("repo_id"), pulls, reviews, fetches, statuses
         )
@@ -101,9 +105,9 @@ def join_commit_status(prs: DataFrame, flags: DataFrame) -> DataFrame:
     ).drop("_status_found")
 
 
-def compliance_report(crawl: Crawl, org: str | None = None) -> DataFrame:
+def compliance_report(crawl: Crawl, org: str | None = None, repo: str | None = None) -> DataFrame:
     """All 14 report columns, unordered (see ``newest_first``)."""
-    return with_verdicts(build_pr_facts(crawl, org)).select(*REPORT_COLUMNS)
+    return with_verdicts(build_pr_facts(crawl, org, repo)).select(*REPORT_COLUMNS)
 
 
 def newest_first(report: DataFrame) -> DataFrame:

@@ -75,3 +75,19 @@ def test_a_later_upsert_keeps_earlier_rows(spark, scratch):
     for rows in (first, second, second):
         table.apply(rows, table.next_batch())
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_compacted_rows_replace_the_batches_before_them(spark, scratch):
+    table = UpsertTable(spark, f"{scratch}/table", ["id"], compact_every=2)
+    upserts = [[(1, 10), (2, 10)], [(2, 20)], [(3, 30)], [(1, 40)], [(4, 50)]]
+    for batch_id, rows in enumerate(upserts):
+        for _ in range(2):  # as if each micro-batch had been retried
+            table.apply(spark.createDataFrame(rows, "id int, value int"), batch_id)
+    # Nothing reads the first batch any more.
+    spark.createDataFrame([(9, 90)], "id int, value int").write.mode("overwrite").parquet(f"{scratch}/table/batch=0")
+    expected = {1: 40, 2: 20, 3: 30, 4: 50}
+    assert dict(tuple(r) for r in table.current().collect()) == expected
+    keys = spark.createDataFrame([(1,), (2,)], "id int")
+    assert dict(tuple(r) for r in table.current_for(keys, before_batch=3).collect()) == {1: 10, 2: 20}
+    with pytest.raises(ValueError, match="would replace older rows"):
+        table.apply(keys.selectExpr("id", "0 AS value"), 0)

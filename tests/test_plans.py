@@ -67,8 +67,9 @@ def test_review_scan_reads_few_columns(spark, folder):
     assert "EqualTo(state,APPROVED)" in scan.split("PushedFilters:")[1]
 
 
-def test_one_organisation_is_cut_in_every_scan(spark, folder):
-    plan = _plan(jobs.filtered_report(spark, folder, org="quillfeather"))
+@pytest.mark.parametrize("options", [{"org": "quillfeather"}, {"repo": "billing_api"}], ids=["org", "repo"])
+def test_chosen_repositories_are_cut_in_every_scan(spark, folder, options):
+    plan = _plan(jobs.filtered_report(spark, folder, **options))
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block]
     for table in ("pull_requests", "pr_reviews", "review_fetches", "commit_statuses"):
         block = [b for b in scans if f"{table}.parquet" in b][0]
