@@ -15,14 +15,17 @@ decode to U+FFFD in ``text``, while ``bytes`` stay exact.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergewatch.llm.words import WordTokens, ragged
+from mergewatch.llm.words import PartEncoder, WordTokens, ragged
 
 
 def byte_characters() -> list[str]:
@@ -56,8 +59,7 @@ def tokenizer_of(ranks: dict[bytes, int]):
 
 @lru_cache(maxsize=2)
 def _words(path: str) -> WordTokens:
-    tokenizer = tokenizer_of(read_ranks(path))
-    return WordTokens(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words)], attached_space=True)
+    return WordTokens(PartEncoder(tokenizer_of(read_ranks(path)), attached_space=True), attached_space=True)
 
 
 @lru_cache(maxsize=2)
@@ -71,15 +73,18 @@ def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
+def _lists(texts: pa.Array, path: str) -> Iterator[pa.ListArray]:
+    """The ids of consecutive slices of ``texts``, a list for each text."""
+    for _, ids, counts in _words(path)(texts):
+        yield pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(ids))
+
+
 def encode(text: Column, ranks_path: str) -> Column:
     """Token ids of a text, ``array<int>``."""
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        out = []
-        for _, ids, counts in _words(ranks_path)(texts):
-            out.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(ids)))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *_lists(texts, ranks_path)])
 
     return ids_of(text)
 
@@ -102,17 +107,22 @@ def _parts(ids: pa.Array, size: int = 1 << 20):
         start = end
 
 
+def _decoded(ids: pa.Array, path: str) -> pa.Array:
+    """The bytes of each row of ``ids`` (null: none)."""
+    out = [pa.array([], pa.binary())]
+    for part in _parts(ids.fill_null([])):
+        data, _, ends = _joined(part, path)
+        buffers = [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(data.tobytes())]
+        out.append(pa.Array.from_buffers(pa.binary(), len(part), buffers))
+    return pa.concat_arrays(out)
+
+
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that token ids stand for."""
 
     @F.arrow_udf("binary")
     def bytes_of(rows: pa.Array) -> pa.Array:
-        out = []
-        for part in _parts(rows.fill_null([])):
-            data, _, ends = _joined(part, ranks_path)
-            buffers = [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(data.tobytes())]
-            out.append(pa.Array.from_buffers(pa.binary(), len(part), buffers))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+        return _decoded(rows, ranks_path)
 
     return bytes_of(ids)
 
@@ -146,11 +156,20 @@ def decode_text(ids: Column, ranks_path: str) -> Column:
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document the number of its tokens and digests of the ids and of what they decode to."""
-    tokens = docs.select("doc_id", encode(F.col("text"), ranks_path).alias("ids"))
-    return tokens.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks_path), 256).alias("decoded_sha256"),
-    )
+    """Per document the number of its tokens and digests of the ids and of what they decode to.
+
+    One call does it all, so that each text is encoded once and no id list travels between Python and the JVM.
+    """
+
+    @F.arrow_udf("struct<n_tokens long, ids_sha256 string, decoded_sha256 string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        rows = []
+        for ids in _lists(texts, ranks_path):
+            names = pc.binary_join(pc.cast(ids, pa.list_(pa.string())), " ")
+            for n, name, data in zip(pc.list_value_length(ids), names, _decoded(ids, ranks_path), strict=True):
+                rows.append((n.as_py(), sha256(name.as_buffer()).hexdigest(), sha256(data.as_buffer()).hexdigest()))
+        columns = zip(*rows, strict=True) if rows else ((), (), ())
+        kinds = (pa.int64(), pa.string(), pa.string())
+        return pa.StructArray.from_arrays(list(map(pa.array, columns, kinds)), ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digests("text").alias("found")).select("doc_id", "found.*")

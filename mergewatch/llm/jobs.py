@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergewatch.llm import byte_bpe, exact_dedup, language, packing, quality, simhash, token_files, unigram, url_reputation, warc
+from mergewatch.llm import (
+    byte_bpe,
+    exact_dedup,
+    language,
+    packing,
+    quality,
+    sentence_pieces,
+    simhash,
+    token_files,
+    unigram,
+    url_reputation,
+    warc,
+)
 from mergewatch.session import scratch_path
 from mergewatch.sources.tables import read_table
 
@@ -73,6 +85,11 @@ def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizers: str | None =
     return byte_bpe.round_trip(read_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.tiktoken", tokenizers))
 
 
+def sentence_piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode all documents by a SentencePiece BPE model, decode the ids, and digest both."""
+    return sentence_pieces.round_trip(read_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model", tokenizers))
+
+
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predict the language of every document; a fifth is held out of the model."""
     return language.identify(read_table(spark, root, "documents"))

@@ -6,8 +6,12 @@ which scores each whole text as a sparse row of counts times that table.
 
 The counts come from a sample of at most about ``SAMPLE`` texts of each
 language, chosen by a hash of the id, so the table can be learned from a corpus
-of any size. A null text, or one without a letter, is ``und`` with score 0, and
+of any size; of its labels the ``LANGUAGES`` most frequent are learned. A null text, or one without a letter, is ``und`` with score 0, and
 so is every text if nothing was learned. Repeated rows get the same answer.
+
+The best of the learned languages can still be a wrong one. ``fit`` tells how much
+better it explains a text than equally likely n-grams do. N-grams of another
+language hit columns at random, and explain the text worse than that.
 """
 
 from __future__ import annotations
@@ -23,7 +27,10 @@ from pyspark.sql import functions as F
 
 COLUMNS = 1 << 15
 SAMPLE = 5_000
+LANGUAGES = 500
 UNDETERMINED = "und"
+#: Held-out texts of learned languages had a fit of 2.7 or more, half of those in a related language less than 1.5, other scripts less than 0.
+MIN_FIT = 1.5
 #: Characters of a text that are hashed at once.
 CHUNK = 1 << 20
 
@@ -41,14 +48,17 @@ class Model(NamedTuple):
 def ngram_counts(text: str) -> np.ndarray:
     """How often each column occurs in ``text``: its 1-, 2- and 3-grams in lower case, ASCII non-letters as spaces."""
     counts = np.zeros(COLUMNS, np.int64)
+    text = text.lower()
     for at in range(0, len(text), CHUNK):
-        codes = np.frombuffer(text[at : at + CHUNK].lower().encode("utf-32-le", "replace"), np.uint32)
+        # Two characters more, for the n-grams that start in this chunk and end in the next.
+        codes = np.frombuffer(text[at : at + CHUNK + 2].encode("utf-32-le", "replace"), np.uint32)
         letters = (codes >= 128) | ((codes >= ord("a")) & (codes <= ord("z")))
         codes = np.where(letters, codes, np.uint32(ord(" ")))
         value = np.zeros(len(codes) + 1, np.uint32)
         for size, multiplier in enumerate(_MULTIPLIERS[: len(codes)]):
             value = value[:-1] + codes[size:] * np.uint32(multiplier)
-            mixed = (value ^ (value >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+            own = value[:CHUNK]
+            mixed = (own ^ (own >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
             counts += np.bincount(mixed >> np.uint32(17), minlength=COLUMNS)
     return counts
 
@@ -58,7 +68,8 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     rows = labelled.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
     ).filter("text is not null and lang is not null")
-    sizes = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
+    labels = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    sizes = {row.lang: row["count"] for row in labels.collect()}
     if not sizes:
         return Model((), np.zeros(0), np.zeros((COLUMNS, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
@@ -85,25 +96,29 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     return Model(languages, np.log(total / total.sum()), np.log(counts / counts.sum(axis=0)))
 
 
-def predict(text: str | None, model: Model) -> tuple[str, float]:
+def predict(text: str | None, model: Model) -> tuple[str, float, float]:
+    """Language, its probability among the learned ones, and how well it fits (per n-gram, in nats above equal chances)."""
     if text is None or not model.languages or not _LETTER.search(text):
-        return UNDETERMINED, 0.0
+        return UNDETERMINED, 0.0, 0.0
     counts = ngram_counts(text)
     seen = np.flatnonzero(counts)
-    scores = model.priors + counts[seen] @ model.log_p[seen]
+    likelihoods = counts[seen] @ model.log_p[seen]
+    scores = model.priors + likelihoods
     best = int(scores.argmax())
-    return model.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+    fit = likelihoods[best] / counts[seen].sum() + np.log(COLUMNS)
+    return model.languages[best], float(1 / np.exp(scores - scores[best]).sum()), float(fit)
 
 
 def language_of(text: Column, model: Model) -> Column:
-    """Struct of ``lang`` and ``score``, the probability of that language among the learned ones."""
+    """Struct of ``lang``, ``score`` and ``fit`` (see ``predict``)."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang string, score double>")
+    @F.arrow_udf("struct<lang string, score double, fit double>")
     def identified(texts: pa.Array) -> pa.Array:
         found = [predict(value.as_py(), shared.value) for value in texts]
-        langs, scores = zip(*found, strict=True) if found else ((), ())
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        columns = zip(*found, strict=True) if found else ((), (), ())
+        kinds = (pa.string(), pa.float64(), pa.float64())
+        return pa.StructArray.from_arrays(list(map(pa.array, columns, kinds)), ["lang", "score", "fit"])
 
     return identified(text)
 
@@ -122,9 +137,10 @@ def identify(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that have no language; without labels to learn from, all that have a letter stay."""
+def keep_identified(docs: DataFrame, min_fit: float = MIN_FIT) -> DataFrame:
+    """``docs`` without the texts in no learned language; without labels to learn from, all that have a letter stay."""
     model = learn(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(language_of(F.col("text"), model)["lang"] != UNDETERMINED)
+    found = language_of(F.col("text"), model)
+    return docs.filter((found["lang"] != UNDETERMINED) & (found["fit"] > min_fit))

@@ -14,6 +14,8 @@ counts allow.
 
 Pieces of one length are then numbered, in many groups at once so that a very
 common length is not one task's work, and each takes the place of its number.
+Pieces as long as a sequence fill one alone and are neither counted nor shuffled;
+their sequences have negative numbers.
 Null and empty texts are the end id alone.
 """
 
@@ -134,6 +136,10 @@ def pack(cut: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``cut`` (as from ``pieces``) with ``sequence_id`` and ``offset``."""
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(GROUPS)).cast("int")
     rows = stored(cut.withColumn("group", group), "pieces")
+    alone = rows.filter(F.col("length") == size).select(
+        *cut.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    rows = rows.filter(F.col("length") < size)
     sizes = rows.groupBy("length", "group").count()
     by_group = sizes.toPandas().sort_values(["length", "group"])  # at most ``size`` times GROUPS rows
     totals = by_group.groupby("length")["count"].sum()
@@ -157,7 +163,8 @@ def pack(cut: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
     number = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "piece", "start", "ids_crc32")) - 1
     numbered = rows.withColumn("number", number.cast("long"))
-    return numbered.withColumn("place", placed("length", "group", "number")).select(*cut.columns, "place.sequence_id", "place.offset")
+    shared = numbered.withColumn("place", placed("length", "group", "number")).select(*cut.columns, "place.sequence_id", "place.offset")
+    return alone.unionByName(shared)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, attached_space: bool, size: int = SEQUENCE_TOKENS) -> DataFrame:

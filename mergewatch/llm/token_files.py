@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mergewatch.llm.texts import text_hash
-from mergewatch.llm.words import WordTokens
+from mergewatch.llm.words import PartEncoder, WordTokens
 
 END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
@@ -36,9 +36,7 @@ def _words(path: str, attached_space: bool) -> WordTokens:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return WordTokens(
-        lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], attached_space
-    )
+    return WordTokens(PartEncoder(tokenizer, attached_space), attached_space)
 
 
 def encoded(texts: pa.Array, path: str, attached_space: bool, end_id: int = END_ID):

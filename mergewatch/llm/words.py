@@ -4,10 +4,16 @@ Tokenizers split texts at white space before anything else, so a text's tokens
 are those of its words in turn. Most words of a corpus repeat; a worker
 therefore runs the tokenizer once for each distinct word it meets and looks the
 others up. Arrow splits the texts and finds the distinct words of a batch.
+
+A new word is itself made of parts that the tokenizer keeps apart: runs of
+letters, digits and marks. ``PartEncoder`` runs it once for each distinct part,
+many of them in one string, since a call costs more than a short word does.
+Token ids are kept as the bytes of 32-bit numbers.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import batched
 
@@ -16,14 +22,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that one worker remembers, about 200 bytes each. Beyond it words are still encoded, only not kept.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: Text that is held in token form at once; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
 #: Words given to the tokenizer at once; what it returns for each is large.
 ENCODED_WORDS = 4096
+#: Parts of words that are encoded as one string.
+PARTS_IN_STRING = 256
 #: A space with white space on both sides, or before it at the end of the text: the split pattern joins such runs.
 SPACE_RUN = r"[\t-\r \x{85}\p{Z}] (?:[\t-\r \x{85}\p{Z}]|$)"
 
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff\u0401\u0410-\u044f\u0451"
+#: Words of printable ASCII, Latin-1 and Russian letters. No normalization changes where their parts begin; others are encoded whole.
+PLAIN = re.compile(f"[\t\n\r -~\u00d7\u00f7{_LETTERS}]*")
+#: Parts with the space before them, as byte-level tokenizers cut a text.
+SPACED_PARTS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
+#: Parts of a word in any case, single digits, as tokenizers with word ends cut it.
+WORD_PARTS = re.compile(rf"'(?i:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of ``texts`` of about ``limit`` bytes, at least one text each."""
@@ -43,31 +59,85 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
+def id_bytes(ids) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
+class PartEncoder:
+    """Encodes words with a ``tokenizers.Tokenizer``, one call for many parts.
+
+    With ``attached_space`` the tokenizer is byte-level with the usual split
+    pattern, and parts are told apart by line feeds between them. Otherwise it
+    marks the last token of each part with ``word_end``.
+    """
+
+    def __init__(self, tokenizer, attached_space: bool, word_end: str = "</w>", remember: int = REMEMBERED_WORDS):
+        self.tokenizer, self.attached, self.remember = tokenizer, attached_space, remember
+        self.pattern = SPACED_PARTS if attached_space else WORD_PARTS
+        self.known: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[tokenizer.encode("\n").ids if attached_space else [i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [id_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _joined(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts that hold no white space but one before them."""
+        groups = list(batched(parts, PARTS_IN_STRING))
+        between = "\n" if self.attached else " "
+        found = []
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast([between.join(g) + between for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(e.ids, np.int32)
+            stops = np.flatnonzero(self.last[ids]) + 1
+            if len(stops) != len(group):
+                raise ValueError("the tokenizer does not keep letters, digits and marks apart")
+            data, starts = ids.tobytes(), [0, *stops[:-1].tolist()]
+            found += [data[4 * a : 4 * (b - self.attached)] for a, b in zip(starts, stops.tolist(), strict=True)]
+        return found
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        plain = [PLAIN.fullmatch(word) is not None for word in words]
+        parts = [self.pattern.findall(word) if own else () for word, own in zip(words, plain, strict=True)]
+        new = {part for own in parts for part in own if part not in self.known}
+        spaces, joined = ([part for part in new if part.isspace() == blank] for blank in (True, False))
+        fresh = [*spaces, *joined]
+        room = max(0, self.remember - len(self.known))
+        self.known.update(zip(fresh, self._whole(spaces) + self._joined(joined), strict=True))
+        others = iter(self._whole([word for word, own in zip(words, plain, strict=True) if not own]))
+        found = [b"".join([self.known[part] for part in own]) if own_parts else next(others) for own, own_parts in zip(parts, plain, strict=True)]
+        for part in fresh[room:]:
+            del self.known[part]
+        return found
+
+
 class WordTokens:
-    """Token ids of texts from a function that encodes a list of short strings.
+    """Token ids of texts from a function that encodes a list of short strings (each to ``id_bytes``).
 
     ``attached_space`` tells how the tokenizer treats white space. If true, a
     single space belongs to the word after it (byte-level BPE with the usual
-    split pattern), and a text with longer runs of white space is encoded whole. If
-    false, white space is dropped and only separates words.
+    split pattern), and a text with longer runs of white space (``runs``) is
+    encoded whole. If false, white space is dropped and only separates words.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], attached_space: bool, remember: int = REMEMBERED_WORDS):
-        self.encode, self.attached, self.remember = encode, attached_space, remember
+    def __init__(
+        self, encode: Callable[[list[str]], list[bytes]], attached_space: bool, remember: int = REMEMBERED_WORDS, runs: str = SPACE_RUN
+    ):
+        self.encode, self.attached, self.remember, self.runs = encode, attached_space, remember, runs
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.int32)
         self.starts, self.lengths = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
         self.n_ids = self.n_words = 0
 
-    def _add(self, encoded: list[list[int]]) -> None:
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    def _add(self, encoded: list[bytes]) -> None:
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         n_ids, n_words = self.n_ids + int(lengths.sum()), self.n_words + len(encoded)
         while n_ids > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while n_words > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
             self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
-        self.ids[self.n_ids : n_ids] = np.fromiter((i for x in encoded for i in x), np.int32, n_ids - self.n_ids)
+        self.ids[self.n_ids : n_ids] = np.frombuffer(b"".join(encoded), np.int32)
         self.starts[self.n_words : n_words] = self.n_ids + np.cumsum(lengths) - lengths
         self.lengths[self.n_words : n_words] = lengths
         self.n_ids, self.n_words = n_ids, n_words
@@ -90,7 +160,7 @@ class WordTokens:
         """The ids of all texts in one array, and how many each text has."""
         whole: list[int] = []
         if self.attached:
-            runs = pc.match_substring_regex(texts, SPACE_RUN).to_numpy(zero_copy_only=False)
+            runs = pc.match_substring_regex(texts, self.runs).to_numpy(zero_copy_only=False)
             whole = np.flatnonzero(runs).tolist()
             split = pc.split_pattern(texts, " ")
         else:
@@ -116,7 +186,7 @@ class WordTokens:
         if whole:
             parts = np.split(ids, np.cumsum(counts)[:-1])
             for i, own in zip(whole, self.encode([texts[i].as_py() for i in whole]), strict=True):
-                parts[i], counts[i] = np.array(own, np.int32), len(own)
+                parts[i], counts[i] = np.frombuffer(own, np.int32), len(own) // 4
             ids = np.concatenate(parts)
         return ids, counts
 

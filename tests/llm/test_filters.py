@@ -1,5 +1,6 @@
 """Quality rules, languages, URL reputation."""
 
+import math
 import random
 import re
 
@@ -75,6 +76,38 @@ def test_languages_of_held_out_texts(spark):
     assert kept.columns == table.columns and kept.count() == len(rows) - 2
 
 
+def test_texts_in_no_learned_language_go(spark):
+    choose = random.Random(10)
+    rows = [(" ".join(choose.choices(SENTENCES[lang].split(), k=12)), lang) for lang in ("en", "de") for _ in range(150)]
+    others = ["это был поздний вечер когда последняя лодка вошла в гавань", "日本語のテキストです。", "zzxq vvkj xxqz"]
+    table = spark.createDataFrame([*rows, *((text, None) for text in others)], "text string, lang string").withColumn("doc_id", F.monotonically_increasing_id())
+    assert {r.text for r in language.keep_identified(table).collect()} == {text for text, _ in rows}
+
+
+def test_scores_equal_a_plain_naive_bayes(spark):
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(SENTENCES.items())]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ("de", "en", "fr")
+    text = "the garten et jardin"
+    posterior = {}
+    for lang in model.languages:
+        counts = language.ngram_counts(SENTENCES[lang]) + 1
+        posterior[lang] = sum(n * math.log(c / counts.sum()) for n, c in zip(language.ngram_counts(text), counts, strict=True) if n)
+    best = max(posterior, key=posterior.get)
+    share = 1 / sum(math.exp(value - posterior[best]) for value in posterior.values())
+    found = language.predict(text, model)
+    assert found[0] == best and found[1] == pytest.approx(share)
+
+
+def test_ngrams_across_chunks_count(monkeypatch):
+    text = "Stra\u00dfe nach S\u00fcden " * 20
+    whole = language.ngram_counts(text)
+    assert whole.sum() == 3 * len(text) - 3
+    for size in (1, 2, 7, 100):
+        monkeypatch.setattr(language, "CHUNK", size)
+        assert (language.ngram_counts(text) == whole).all()
+
+
 def test_languages_without_labels(spark):
     table = spark.createDataFrame([(1, "word", None), (2, "12", None), (3, None, None)], "doc_id int, text string, lang string")
     assert {r.lang_pred for r in language.identify(table).collect()} == {"und"}

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mergewatch.llm import byte_bpe, packing, token_files, unigram
+from mergewatch.llm import byte_bpe, packing, sentence_pieces, token_files, unigram
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of tokenizers")
@@ -24,6 +24,7 @@ TEXTS = [
     None, "", " ", "  ", "\n", " a", "a ", "a  b", "a   b", "a \n b", "a\n \nb", "a \n ", "a\t\u00a0 b", "\u2003x \u2003 y",
     "It's we'll I'd", "<|endoftext|> <|startoftext|>x", "é e\u0301 \u0301a", "日本語 テキスト 🙂🙂 👨‍👩‍👧", "1234 5.6%$ ***word",
     "ABC Straße İstanbul ΟΔΟΣ", "\x00\x1c\x85 z", "a\u2581b \u2581", "word " * 3000, "x" * 5000,
+    "end.\nNext 'Til DON'T x's12 a''b\r\n\tc", "Привет, мир.\nДа ёж Ё", "×÷ ÀÿÖ.\n\nø",
 ]
 
 
@@ -77,9 +78,9 @@ def test_words_encode_as_whole_texts(path, attached):
 
 
 def test_words_beyond_those_remembered():
-    from mergewatch.llm.words import WordTokens
+    from mergewatch.llm.words import WordTokens, id_bytes
 
-    encode = WordTokens(lambda words: [[len(word)] * 2 if word else [] for word in words], attached_space=False, remember=2)
+    encode = WordTokens(lambda words: [id_bytes([len(word)] * 2 if word else []) for word in words], attached_space=False, remember=2)
     for texts in (["a bb", "ccc"], ["dddd a", "eeeee"], ["bb ffffff", ""]):
         for _, ids, counts in encode(pa.array(texts)):
             assert ids.tolist() == [len(w) for t in texts for w in t.split() for _ in "12"]
@@ -124,6 +125,66 @@ def test_piece_counts_equal_a_unigram_tokenizer(spark):
         assert row.found.n_tokens == expected, repr(row.text)[:80]
 
 
+def test_sentence_pieces_equal_the_library(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=PIECES)
+    texts = [*some_texts(), *(" " * n + "x" for n in range(1, 40)), "/" * 41, "a" * 30, "\ufb01 \u3000"]
+    rows = table(spark, texts).select("text", sentence_pieces.encode(F.col("text"), PIECES).alias("ids"))
+    for row in rows.select("*", sentence_pieces.decode(F.col("ids"), PIECES).alias("again")).collect():
+        ids = library.encode(row.text or "", add_bos=True, add_eos=True)
+        assert (row.ids, row.again) == (ids, library.decode(ids)), repr(row.text)[:80]
+    # Any ids decode as they do there, bytes that form no character among them.
+    choose = random.Random(13)
+    lists = [choose.choices(range(700), k=choose.randint(0, 9)) for _ in range(500)]
+    found = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").select("ids", sentence_pieces.decode(F.col("ids"), PIECES).alias("text"))
+    assert all(row.text == library.decode(row.ids) for row in found.collect())
+
+
+def merged(text, scores):
+    """Pieces of a text by merging the best-ranked neighbours, leftmost first, until none merge."""
+    pieces = list(text)
+    while True:
+        pairs = [(-scores[a + b], i) for i, (a, b) in enumerate(zip(pieces, pieces[1:], strict=False)) if a + b in scores]
+        if not pairs:
+            return pieces
+        i = min(pairs)[1]
+        pieces[i : i + 2] = [pieces[i] + pieces[i + 1]]
+
+
+def test_last_tokens_equal_merging():
+    choose = random.Random(14)
+    for _ in range(40):
+        scores = dict.fromkeys("abc", -99.0)
+        while len(scores) < 15:  # merge a pair of some text, as training does
+            pieces = merged(choose.choices("abc", k=12), scores)
+            if len(pieces) > 1:
+                scores[pieces[0] + pieces[1]] = -float(len(scores))
+        ids = {piece: i for i, piece in enumerate(scores)}
+        encoder = sentence_pieces.MergeTable(scores, ids, [50] * 256)
+        for _ in range(50):
+            text = "".join(choose.choices("abcx", [5, 5, 5, 1], k=choose.randint(1, 20)))
+            assert encoder.encode(text) == [ids.get(piece, 50) for piece in merged(text, scores)]
+
+
+def test_round_trips_digest_ids_and_texts(spark):
+    from hashlib import sha256
+
+    rows = table(spark, ["one two", None]).withColumn("found", F.lit(1))
+    byte_ids = rows.filter("doc_id = 0").select(byte_bpe.encode(F.col("text"), RANKS)).first()[0]
+    piece_ids = rows.filter("doc_id = 0").select(sentence_pieces.encode(F.col("text"), PIECES)).first()[0]
+    text = sha256(b"one two").hexdigest()
+    found = sorted(byte_bpe.round_trip(rows, RANKS).collect())
+    assert found[0][1:] == (len(byte_ids), sha256(" ".join(map(str, byte_ids)).encode()).hexdigest(), text)
+    assert found[1][1:] == (0, *[sha256(b"").hexdigest()] * 2)
+    found = sorted(sentence_pieces.round_trip(rows, PIECES).collect())
+    assert found[0][1:] == (len(piece_ids), sha256(np.array(piece_ids, "<u4").tobytes()).hexdigest(), text)
+    assert found[1][1:] == (2, sha256(np.array([1, 2], "<u4").tobytes()).hexdigest(), sha256(b"").hexdigest())
+    for job, path in ((byte_bpe, RANKS), (sentence_pieces, PIECES), (unigram, PIECES)):
+        empty = job.count_tokens if job is unigram else job.round_trip
+        assert empty(rows.limit(0), path).count() == 0
+
+
 def best_cuts(text, scores):
     """All cuts of ``text`` into pieces, by score."""
     if not text:
