@@ -7,6 +7,9 @@ Each stage reads all that the one before kept, stored as Parquet:
 3. of equal texts one stays
 4. of near copies one stays
 5. what is left is packed into sequences of 1024 tokens
+
+Null texts have no language and go first. Rows that repeat both id and text count
+as copies, of which one stays. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from mergewatch.llm import exact_dedup, language, packing, quality, simhash
-from mergewatch.session import scratch_path
+from mergewatch.session import scratch_path, session_conf
 from mergewatch.sources.tables import read_table
 
 
@@ -50,12 +53,17 @@ STAGES = [
 ]
 
 
+#: Texts can be long, and both sides of an executor hold a batch of them several times.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(path)
+        with session_conf(spark, SMALL_BATCHES):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
