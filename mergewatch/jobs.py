@@ -20,7 +20,7 @@ from mergewatch.functions.filters import apply_filters, filter_predicates
 from mergewatch.functions.verdicts import with_verdicts
 from mergewatch.operators import documents as docops
 from mergewatch.operators import listings, reviews, statuses
-from mergewatch.plans import documents_report, extract, facts, report_views, summaries
+from mergewatch.plans import comparison, documents_report, extract, facts, report_views, required_checks, summaries
 from mergewatch.schemas import DOCUMENT_FILE, FACT_COLUMNS, REPORT_COLUMNS
 from mergewatch.session import materialize, scratch_path
 from mergewatch.sources import documents as docstore
@@ -291,6 +291,36 @@ def run_compliance_report(
     return _stored_report(spark, report, output_path or scratch_path(spark, "report"), show_rows)
 
 
+def approvals_in_force_at_merge(spark: SparkSession, root: str, org: str | None = None) -> DataFrame:
+    """Per merged PR, the approvals by others that still stood at the merge, and the verdict on them."""
+    crawl = read_crawl(spark, root)
+    return reviews.approvals_in_force(facts.compliance_report(crawl, org), crawl.pr_reviews)
+
+
+def _required(spark: SparkSession, root: str, org: str | None) -> DataFrame:
+    return required_checks.merges_with_requirements(read_crawl(spark, root), _t(spark, root, "required_checks"), org)
+
+
+def required_checks_report(spark: SparkSession, root: str, org: str | None = None) -> DataFrame:
+    """The report that decides by the checks each repository requires, newest merge first."""
+    return facts.newest_first(required_checks.required_checks_report(_required(spark, root, org)))
+
+
+def merges_past_required_checks(spark: SparkSession, root: str, org: str | None = None) -> DataFrame:
+    """Required checks that had not succeeded when their PR was merged."""
+    return required_checks.merges_past_required_checks(_required(spark, root, org))
+
+
+def compare_reports(spark: SparkSession, earlier_path: str, later_path: str) -> DataFrame:
+    """PRs added, removed or judged differently between two stored reports."""
+    return comparison.compare_reports(spark.read.parquet(earlier_path), spark.read.parquet(later_path))
+
+
+def audit_sample(spark: SparkSession, root: str, size: int = 25, seed: int = 2026) -> DataFrame:
+    """A reproducible random sample of each organisation's merged PRs, with their verdicts."""
+    return comparison.audit_sample(_report(spark, root), size, seed)
+
+
 # Summaries -----------------------------------------------------------------
 
 
@@ -618,6 +648,7 @@ def crawl_org_documents(
     store_path: str,
     documents_root: str | None = None,
     failures_path: str | None = None,
+    retries: fetch.Retries = fetch.Retries(),
 ) -> DataFrame:
     """Crawl one organisation and write its documents, as ``extract_org_documents`` does from stored pages.
 
@@ -625,10 +656,35 @@ def crawl_org_documents(
     responses are kept under ``store_path``; run the job again with the same
     path to go on after a stop.
     """
-    responses = fetch.crawl(spark, [org], transport, fetch.ResponseStore(spark, store_path))
+    responses = fetch.crawl(spark, [org], transport, fetch.ResponseStore(spark, store_path), retries=retries)
     return _extracted(spark, responses.filter(F.col("org_name") == org), documents_root, failures_path, org)
 
 
+def audit_org(
+    spark: SparkSession,
+    org: str,
+    transport: fetch.Transport,
+    store_path: str,
+    documents_root: str | None = None,
+    report_path: str | None = None,
+    failures_path: str | None = None,
+    retries: fetch.Retries = fetch.Retries(),
+    **options,
+) -> DataFrame:
+    """Audit one organisation from start to end: crawl it, write its documents, report on them.
+
+    The report is built from the documents as written, restricted by the filter
+    ``options``, stored at ``report_path`` and returned newest merge first. Each
+    part can be run alone: ``fetch.crawl``, ``extract_org_documents`` with
+    ``org``, and ``run_document_report``. Running the job again with the same
+    ``store_path`` goes on with a stopped crawl.
+    """
+    filter_predicates(**options)  # validate the options before sending anything
+    documents = crawl_org_documents(spark, org, transport, store_path, documents_root, failures_path, retries)
+    report = apply_filters(with_verdicts(documents).select(*REPORT_COLUMNS), **options)
+    return _stored_report(spark, report, report_path or scratch_path(spark, "report"))
+
+
 def compliance_report_from_responses(
     spark: SparkSession,
     root: str,

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mergewatch.functions.verdicts import is_compliant
 from mergewatch.operators.dedup import latest_rows
 from mergewatch.operators.listings import CURRENT_LISTINGS_SQL, merged_listings
 
@@ -205,6 +206,49 @@ def review_turnaround_by_repo(
     )
 
 
+def decisive_reviews(pr_reviews: DataFrame) -> DataFrame:
+    """Reviews that approve, block or were dismissed, by named reviewers, each as it was last fetched."""
+    decisive = F.col("state").isin("APPROVED", "CHANGES_REQUESTED", "DISMISSED")
+    columns = ["review_id", *PR_KEY, "reviewer_login", "state", "submitted_at", "fetched_at"]
+    return latest_rows(pr_reviews.select(columns), ["review_id"]).filter(decisive & F.col("reviewer_login").isNotNull()).drop("fetched_at")
+
+
+def approvals_in_force(report: DataFrame, pr_reviews: DataFrame) -> DataFrame:
+    """Per PR of the report, how many others approved or blocked it when it was merged, and the verdict on that.
+
+    A reviewer's last decisive review up to the merge counts: a later request
+    for changes takes an approval back, comments do not. The author's own
+    reviews never count (logins compare ignoring case). Both numbers are NULL
+    where the reviews could not be fetched.
+
+    The report is joined with its reviews once. What follows aggregates by PR
+    and reviewer and then by PR, so a PR with very many reviews is reduced
+    where its rows are read.
+    """
+    r, m = F.lower("r.reviewer_login"), F.lower("m.author")
+    before_merge = F.col("r.submitted_at") <= F.col("m.merged_at")
+    same_pr = [F.col(f"r.{key}") == F.col(f"m.{key}") for key in PR_KEY]
+    columns = ["pr_id", *PR_KEY, "approvers", "is_compliant", "CHECKS_PASSED"]
+    joined = report.alias("m").join(decisive_reviews(pr_reviews).alias("r"), [*same_pr, before_merge, ~r.eqNullSafe(m)], "left")
+    last = joined.groupBy(*[F.col(f"m.{name}") for name in columns], r.alias("reviewer")).agg(
+        F.max_by("r.state", F.struct("r.submitted_at", "r.review_id")).alias("state")
+    )
+    counts = last.groupBy(*columns).agg(
+        *[F.count_if(F.col("state") == state).cast("int").alias(name) for name, state in (("in_force", "APPROVED"), ("blocking", "CHANGES_REQUESTED"))]
+    )
+    known = F.col("approvers").isNotNull()
+    in_force = F.when(known, F.col("in_force"))
+    return counts.select(
+        "pr_id",
+        *PR_KEY,
+        "approvers",
+        "is_compliant",
+        in_force.alias("in_force"),
+        F.when(known, F.col("blocking")).alias("blocking"),
+        is_compliant(in_force, F.col("CHECKS_PASSED")).alias("compliant_in_force"),
+    )
+
+
 # Each result stated in SQL (DuckDB dialect, over the landed tables as views), for the tests.
 
 APPROVED_REVIEWS_SQL = """
@@ -298,3 +342,27 @@ SELECT m.repo_id, list((epoch_us(f.first_approval) - epoch_us(m.created_at)) / 3
 FROM merged m JOIN first f ON f.repo_id = m.repo_id AND f.pr_number = m.pr_number
 GROUP BY m.repo_id
 """
+
+# Takes the report as a view named "report".
+APPROVALS_IN_FORCE_SQL = """
+WITH latest AS (
+  SELECT * FROM pr_reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY fetched_at DESC) = 1
+), last AS (
+  SELECT m.pr_id, r.state
+  FROM report m JOIN latest r ON r.repo_id = m.repo_id AND r.pr_number = m.pr_number
+  WHERE r.submitted_at <= m.merged_at AND r.state IN ('APPROVED', 'CHANGES_REQUESTED', 'DISMISSED')
+    AND r.reviewer_login IS NOT NULL AND lower(r.reviewer_login) IS DISTINCT FROM lower(m.author)
+  QUALIFY row_number() OVER (PARTITION BY m.pr_id, lower(r.reviewer_login) ORDER BY r.submitted_at DESC, r.review_id DESC) = 1
+), counted AS (
+  SELECT m.*,
+         CASE WHEN approvers IS NOT NULL THEN
+           CAST((SELECT count(*) FROM last l WHERE l.pr_id = m.pr_id AND l.state = 'APPROVED') AS INTEGER) END AS in_force,
+         CASE WHEN approvers IS NOT NULL THEN
+           CAST((SELECT count(*) FROM last l WHERE l.pr_id = m.pr_id AND l.state = 'CHANGES_REQUESTED') AS INTEGER) END AS blocking
+  FROM report m
+)
+SELECT pr_id, repo_id, pr_number, approvers, is_compliant, in_force, blocking,
+       CASE WHEN CHECKS_PASSED IS NULL THEN 'NULL' WHEN in_force > 0 AND CHECKS_PASSED = 'true' THEN 'true' ELSE 'false' END
+         AS compliant_in_force
+FROM counted
+"""

@@ -8,6 +8,8 @@ repository is a different commit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,11 @@ from mergewatch.operators.dedup import latest_rows
 COMMIT_KEY = ["repo_id", "sha"]
 
 
-def latest_statuses(commit_statuses: DataFrame, keep_checks: bool = False) -> DataFrame:
+def latest_statuses(commit_statuses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Latest status fetch per commit: ``repo_id, sha, http_status, state, n_statuses``.
 
     The list of individual checks is reduced to its length before the shuffle
-    unless ``keep_checks`` asks for the ``statuses`` array itself.
+    unless ``keep`` names the ``statuses`` array itself, or other columns.
     """
     cols = [
         *COMMIT_KEY,
@@ -29,20 +31,20 @@ def latest_statuses(commit_statuses: DataFrame, keep_checks: bool = False) -> Da
         "state",
         F.coalesce(F.array_size("statuses"), F.lit(0)).alias("n_statuses"),
         "fetched_at",
+        *keep,
     ]
-    if keep_checks:
-        cols.append("statuses")
     return latest_rows(commit_statuses.select(*cols), COMMIT_KEY).drop("fetched_at")
 
 
-def commit_check_flags(commit_statuses: DataFrame) -> DataFrame:
-    """``repo_id, sha, has_checks, CHECKS_PASSED`` per fetched head commit."""
-    latest = latest_statuses(commit_statuses)
+def commit_check_flags(commit_statuses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``repo_id, sha, has_checks, CHECKS_PASSED`` per fetched head commit, and the columns to ``keep``."""
+    latest = latest_statuses(commit_statuses, keep)
     status, n, state = F.col("http_status"), F.col("n_statuses"), F.col("state")
     return latest.select(
         *COMMIT_KEY,
         has_checks(status, n).alias("has_checks"),
         checks_passed(status, n, state).alias("CHECKS_PASSED"),
+        *keep,
     )
 
 
@@ -62,7 +64,7 @@ def check_context_outcomes(commit_statuses: DataFrame) -> DataFrame:
     Over the latest successful status fetch of each commit; null context or
     state forms its own group.
     """
-    latest = latest_statuses(commit_statuses, keep_checks=True).filter(F.col("http_status") == 200)
+    latest = latest_statuses(commit_statuses, ["statuses"]).filter(F.col("http_status") == 200)
     checks = latest.select(*COMMIT_KEY, F.explode("statuses").alias("c")).select(
         *COMMIT_KEY, F.col("c.context").alias("context"), F.col("c.state").alias("state")
     )

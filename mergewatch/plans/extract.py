@@ -59,7 +59,8 @@ def _merged_pulls(rows: DataFrame) -> DataFrame:
     listed = ["org_name", "repo_id", "fetched_at", "page"]
     pulls = payloads.list_elements(rows, "pulls", PULLS_BODY, listed).select(*listed, *payloads.pull_columns())
     merged = pulls.filter((F.col("state") == "closed") & F.col("merged_at").isNotNull())
-    return latest_rows(merged, ["pr_id"], ["fetched_at", "page"]).drop("fetched_at", "page", "state")
+    # A list that moves on while it is read shows a PR again on a later page.
+    return latest_rows(merged, ["pr_id"], ["page", "fetched_at"]).drop("fetched_at", "page", "state")
 
 
 def _approvals(rows: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ pulls AS (
 ),
 merged AS (
   SELECT * FROM pulls WHERE state = 'closed' AND merged_at IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY pr_id ORDER BY fetched_at DESC, page DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY pr_id ORDER BY page DESC, fetched_at DESC) = 1
 ),
 review_pages AS (
   SELECT repo_id, pr_number,

@@ -26,7 +26,7 @@ from mergewatch.operators.listings import (
     merged_listings,
     repository_dimension,
 )
-from mergewatch.operators.reviews import COUNT_APPROVALS_SQL, count_approvals
+from mergewatch.operators.reviews import APPROVALS_IN_FORCE_SQL, COUNT_APPROVALS_SQL, count_approvals
 from mergewatch.operators.statuses import COMMIT_CHECK_FLAGS_SQL, commit_check_flags
 from mergewatch.schemas import FACT_COLUMNS, REPORT_COLUMNS
 from mergewatch.sources.tables import Crawl
@@ -48,8 +48,8 @@ def _restrict_to_repos(ids: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     return [lookup_join(t.filter(within), ids, ["repo_id"], "left_semi", spread=["repo_id", "fetched_at"]) for t in tables]
 
 
-def build_pr_facts(crawl: Crawl, org: str | None = None, repo: str | None = None) -> DataFrame:
-    """The twelve fact columns for every merged PR of a known repository.
+def approved_merges(crawl: Crawl, org: str | None = None, repo: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every merged PR of a known repository with its approval count and ``head_sha``, and the status rows to look that up in.
 
     With ``org``, only that organisation's repositories (``org_name`` exactly as
     requested) are audited; with ``repo``, only those whose name contains it
@@ -74,9 +74,13 @@ def build_pr_facts(crawl: Crawl, org: str | None = None, repo: str | None = None
         "head_sha",
     )
     facts = lookup_join(merged, repos, ["repo_id"])
-    facts = join_approvals(facts, count_approvals(reviews, fetches))
-    facts = join_commit_status(facts, commit_check_flags(statuses))
-    return facts.select(*FACT_COLUMNS)
+    return join_approvals(facts, count_approvals(reviews, fetches)), statuses
+
+
+def build_pr_facts(crawl: Crawl, org: str | None = None, repo: str | None = None) -> DataFrame:
+    """The twelve fact columns for every merged PR of a known repository (see ``approved_merges`` for the options)."""
+    merges, statuses = approved_merges(crawl, org, repo)
+    return join_commit_status(merges, commit_check_flags(statuses)).select(*FACT_COLUMNS)
 
 
 def join_approvals(prs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -163,3 +167,8 @@ SELECT m.pr_id, m.repo_id, m.head_sha, coalesce(f.has_checks, false) AS has_chec
 FROM ({MERGED_PULLS_SQL}) m
 LEFT JOIN ({COMMIT_CHECK_FLAGS_SQL}) f ON f.repo_id = m.repo_id AND f.sha = m.head_sha
 """
+
+APPROVALS_IN_FORCE_AT_MERGE_SQL = f"""
+WITH report AS ({COMPLIANCE_REPORT_SQL})
+SELECT * FROM ({APPROVALS_IN_FORCE_SQL})
+"""

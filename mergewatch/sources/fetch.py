@@ -8,21 +8,30 @@ than 100 elements does not end a list: the API may leave some out.
 
 Every response is stored before the next step uses it (``ResponseStore``),
 so the crawl state *is* the stored responses: which lists still need pages,
-and which PRs still lack reviews or a status, is computed from them. A crawl
+and which PRs still lack reviews or a status, follows from them. A crawl
 interrupted at any point therefore resumes from its last stored page, and a
 first crawl is a resume from an empty store.
 
+Planning a step reads the store's progress table, not the responses. It has one
+narrow row for each response: the request, whether its list goes on, and the
+repositories or merged PRs that the page lists. Each body is parsed for it once,
+in the step after it was stored.
+
 Requests are rows; ``fetch_pages`` sends them from executors with ``mapInPandas``,
 ``REQUESTS_PER_CALL`` at a time, through a caller-supplied ``transport``:
 ``transport(requests: pandas.DataFrame) -> pandas.DataFrame`` with columns
 ``http_status`` and ``body``, one row per request (the request rows carry
 ``path`` and the request key). Credentials belong to the transport, never to
-a column. The number of concurrent callers is the number of tasks.
+a column. The number of concurrent callers is the number of tasks. Failed requests
+are sent once unless the caller allows more (``Retries``).
 """
 
 from __future__ import annotations
 
+import re
+import time
 from collections.abc import Callable
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +41,7 @@ from pyspark.sql.utils import AnalysisException
 
 from mergewatch.operators.joins import lookup_join
 from mergewatch.sources import payloads
-from mergewatch.schemas import PULLS_BODY, RESPONSE_KEY
+from mergewatch.schemas import RESPONSE_KEY
 from mergewatch.session import materialize
 
 # Requests whose answers are held in memory at once.
@@ -58,57 +67,149 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
+# What a list page is read for: repositories, or PRs with their merge.
+LISTED = """array<struct<id: long, name: string, owner: struct<login: string>,
+             number: long, state: string, merged_at: string, head: struct<sha: string>>>"""
+
+STORED_RESPONSE = T.StructType([*RESPONSE_SCHEMA, T.StructField("attempts", T.IntegerType())])
+PROGRESS_SCHEMA = T.StructType(
+    [
+        *RESPONSE_SCHEMA.fields[:6],
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("usable", T.BooleanType()),
+        T.StructField(
+            "lists",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("id", T.LongType()),
+                        T.StructField("owner", T.StringType()),
+                        T.StructField("repo", T.StringType()),
+                        T.StructField("pr_number", T.LongType()),
+                        T.StructField("head_sha", T.StringType()),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
 Transport = Callable[[pd.DataFrame], pd.DataFrame]
 
 
-def fetch_pages(requests: DataFrame, transport: Transport, tasks: int = 8) -> DataFrame:
-    """Send each request row through ``transport`` on the executors; one response row each."""
+class Retries(NamedTuple):
+    """How often a failed request is sent again, and the seconds to wait before each time (the last one repeats)."""
+
+    times: int = 0
+    waits: tuple[float, ...] = ()
+
+    def wait(self, attempt: int) -> None:
+        if self.waits:
+            time.sleep(self.waits[min(attempt, len(self.waits)) - 1])
+
+
+def fetch_pages(requests: DataFrame, transport: Transport, tasks: int = 8, retries: Retries = Retries()) -> DataFrame:
+    """Send each request row through ``transport`` on the executors; one response row each.
+
+    A request that does not end with status 200 is repeated as ``retries`` allows. The
+    last answer counts, and ``attempts`` tells how often it was sent. The
+    transport finds the number of the present attempt in ``attempt``.
+    """
     key = list(RESPONSE_KEY)
 
+    def answered(batch: pd.DataFrame, attempt: int) -> pd.DataFrame:
+        answers = transport(batch.assign(attempt=attempt))
+        if len(answers) != len(batch):
+            # A failed task is retried by Spark; the requests are reads, so resending is safe.
+            raise ValueError(f"transport answered {len(answers)} of {len(batch)} requests")
+        return answers[["http_status", "body"]].set_index(batch.index).assign(attempts=attempt)
+
     def call(batches):
         for batch in (b.iloc[at : at + REQUESTS_PER_CALL].reset_index(drop=True) for b in batches for at in range(0, len(b), REQUESTS_PER_CALL)):
-            answers = transport(batch)
-            if len(answers) != len(batch):
-                # A failed task is retried by Spark; the requests are reads, so resending is safe.
-                raise ValueError(f"transport answered {len(answers)} of {len(batch)} requests")
-            out = batch[key].copy()
-            out["http_status"] = answers["http_status"].astype("int32").to_numpy()
-            out["body"] = answers["body"].to_numpy()
+            answers = answered(batch, 1)
+            for attempt in range(1, retries.times + 1):
+                failed = batch[answers["http_status"] != 200]
+                if failed.empty:
+                    break
+                retries.wait(attempt)
+                answers = pd.concat([answers.drop(failed.index), answered(failed, attempt + 1)]).sort_index()
+            out = batch[key].join(answers.astype({"http_status": "int32", "attempts": "int32"}))
             out["fetched_at"] = pd.Timestamp.now(tz="UTC")
-            yield out
+            yield out[STORED_RESPONSE.names]
+
+    return requests.repartition(tasks).mapInPandas(call, STORED_RESPONSE)
+
+
+def page_progress(responses: DataFrame) -> DataFrame:
+    """Per response its request, whether its list goes on after it (``usable``), and the entries it ``lists``.
+
+    Entries are repositories, or merged PRs; other responses list none.
+    """
+    endpoint = F.col("endpoint")
+    entries = F.when(endpoint.isin(*payloads.LIST_ENDPOINTS), F.from_json("body", LISTED))
+
+    def wanted(entry: Column) -> Column:
+        merged = (F.coalesce(entry["state"], F.lit("closed")) == "closed") & (F.length(entry["merged_at"]) > 0)
+        return (endpoint == "repos") | merged
+
+    def cut(entry: Column) -> Column:
+        fields = {"id": entry["id"], "owner": entry["owner"]["login"], "repo": entry["name"], "pr_number": entry["number"], "head_sha": entry["head"]["sha"]}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    return requests.repartition(tasks).mapInPandas(call, RESPONSE_SCHEMA)
+    usable = F.when(endpoint == "status", False).otherwise(payloads.is_usable_list_page(F.col("http_status"), F.col("body")))
+    return responses.select(*RESPONSE_KEY, "fetched_at", usable.alias("usable"), F.transform(F.filter(entries, wanted), cut).alias("lists"))
 
 
 class ResponseStore:
-    """Stored responses of one crawl: each step appends a folder ``step=<n>``."""
+    """Stored responses of one crawl: each step appends a folder ``step=<n>``.
+
+    ``progress=<n>`` beside them holds the progress rows of the steps up to
+    ``n`` that no earlier such folder covers.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._step: int | None = None
 
-    def read(self) -> DataFrame:
+    def _folders(self, kind: str, first: int = 0) -> DataFrame | None:
+        """All rows of ``<kind>=<n>`` from ``first`` on, with ``n`` as a column."""
         try:
-            rows = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/step=*")
-            return rows.drop("step")
+            schema = STORED_RESPONSE if kind == "step" else PROGRESS_SCHEMA
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(f"{self.path}/{kind}=*")
+            return rows.filter(F.col(kind) >= first)
         except AnalysisException:
-            return self.spark.createDataFrame([], RESPONSE_SCHEMA)
+            return None
 
-    def _next_step(self) -> int:
-        try:
-            steps = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/step=*")
-            last = steps.agg(F.max("step")).first()[0]
-            return 0 if last is None else int(last) + 1
-        except AnalysisException:
-            return 0
+    def _last(self, kind: str) -> int:
+        rows = self._folders(kind)
+        files = rows.inputFiles() if rows is not None else []
+        return max((int(found[1]) for file in files if (found := re.search(rf"/{kind}=(\d+)/[^/]*$", file))), default=-1)
+
+    def read(self, attempts: bool = False) -> DataFrame:
+        """All stored responses; with ``attempts``, also how often each request was sent."""
+        rows = self._folders("step")
+        if rows is None:
+            rows = self.spark.createDataFrame([], STORED_RESPONSE)
+        return rows.select(*RESPONSE_SCHEMA.names, *(["attempts"] if attempts else []))
 
     def add(self, responses: DataFrame) -> None:
         if self._step is None:
-            self._step = self._next_step()
+            self._step = self._last("step") + 1
+        if "attempts" not in responses.columns:
+            responses = responses.withColumn("attempts", F.lit(1))
         responses.write.mode("overwrite").parquet(f"{self.path}/step={self._step}")
         self._step += 1
 
+    def progress(self) -> DataFrame | None:
+        """``page_progress`` of all stored responses, of which only steps that are new since the last call are parsed."""
+        last, done = self._last("step"), self._last("progress")
+        if last > done:
+            fresh = self._folders("step", done + 1)
+            page_progress(fresh).write.mode("overwrite").parquet(f"{self.path}/progress={last}")
+        rows = self._folders("progress")
+        return None if rows is None else rows.drop("progress")
+
 
 def _request_columns(path: Column, page: Column | None = None, head_sha: Column | None = None) -> list[Column]:
     return [
@@ -122,18 +223,16 @@ def _request_columns(path: Column, page: Column | None = None, head_sha: Column
     ]
 
 
-def list_progress(stored: DataFrame) -> DataFrame:
-    """Per stored list (any list endpoint): its last page and whether it has ended."""
-    rows = stored.filter(F.col("endpoint").isin("repos", "pulls", "reviews"))
-    usable = payloads.is_usable_list_page(F.col("http_status"), F.col("body"))
-    return rows.groupBy(
+def list_progress(progress: DataFrame) -> DataFrame:
+    """Per list (any list endpoint): its last page and whether it has ended."""
+    return progress.filter(F.col("endpoint") != "status").groupBy(
         "endpoint",
         "org_name",
         F.coalesce("repo_id", F.lit(-1)).alias("_repo"),
         F.coalesce("pr_number", F.lit(-1)).alias("_number"),
     ).agg(
         F.max("page").alias("_last"),
-        F.bool_or(~usable).alias("_ended"),
+        F.bool_or(~F.col("usable")).alias("_ended"),
     )
 
 
@@ -165,46 +264,36 @@ def _list_path(endpoint: str) -> Column:
     return F.format_string(REVIEWS_PATH, F.col("owner"), F.col("repo"), F.col("pr_number"), F.col("page"))
 
 
-def repository_lists(stored: DataFrame) -> DataFrame:
+def repository_lists(kept: DataFrame) -> DataFrame:
     """One PR list per repository on the kept repository pages."""
-    return (
-        payloads.scan_repos(stored)
-        .dropDuplicates(["org_name", "repo_id"])
-        .select(
-            "org_name",
-            "repo_id",
-            F.lit(None).cast("bigint").alias("pr_number"),
-            F.col("repo_owner").alias("owner"),
-            F.col("repo_name").alias("repo"),
-        )
-    )
+    listed = kept.filter(F.col("endpoint") == "repos").select("org_name", F.explode("lists").alias("e"))
+    return listed.select(
+        "org_name",
+        F.col("e.id").alias("repo_id"),
+        F.lit(None).cast("bigint").alias("pr_number"),
+        "e.owner",
+        "e.repo",
+    ).dropDuplicates(["org_name", "repo_id"])
 
 
-def merged_prs(stored: DataFrame, repositories: DataFrame) -> DataFrame:
+def merged_prs(kept: DataFrame, repositories: DataFrame) -> DataFrame:
     """Merged PRs on the kept PR pages, with the owner and name their requests need.
 
-    ``repositories`` is ``repository_lists`` of the same store.
+    ``repositories`` is ``repository_lists`` of the same pages.
     """
-    pulls = payloads.list_elements(stored, "pulls", PULLS_BODY, ["org_name", "repo_id"]).select(
-        "org_name",
-        "repo_id",
-        F.col("e.number").alias("pr_number"),
-        F.col("e.head.sha").alias("head_sha"),
-        F.coalesce(F.col("e.state"), F.lit("closed")).alias("state"),
-        F.col("e.merged_at").alias("merged_at"),
-    )
-    merged = pulls.filter((F.col("state") == "closed") & (F.length(F.col("merged_at")) > 0))
+    merged = kept.filter(F.col("endpoint") == "pulls").select("org_name", "repo_id", F.explode("lists").alias("e"))
+    merged = merged.select("org_name", "repo_id", "e.pr_number", "e.head_sha")
     names = repositories.select("org_name", "repo_id", "owner", "repo")
     return lookup_join(merged, names, ["org_name", "repo_id"], spread=["pr_number"]).dropDuplicates(
         ["org_name", "repo_id", "pr_number", "head_sha"]
     )
 
 
-def pending_statuses(stored: DataFrame, merged: DataFrame) -> DataFrame:
+def pending_statuses(progress: DataFrame, merged: DataFrame) -> DataFrame:
     """Status requests of merged PRs' head commits that have no stored response yet."""
     heads = merged.dropDuplicates(["org_name", "repo_id", "head_sha"])
     done = (
-        stored.filter(F.col("endpoint") == "status")
+        progress.filter(F.col("endpoint") == "status")
         .select("org_name", "repo_id", "head_sha")
         .distinct()
     )
@@ -220,28 +309,36 @@ def pending_statuses(stored: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def pending_requests(spark: SparkSession, orgs: list[str], stored: DataFrame, pages: int = 1) -> DataFrame:
-    """Every request a crawl of ``orgs`` would send next, given what is stored.
+    """Every request a crawl of ``orgs`` would send next, given the ``stored`` responses (see ``plan_requests``)."""
+    return plan_requests(spark, orgs, page_progress(stored), pages)
+
+
+def plan_requests(spark: SparkSession, orgs: list[str], progress: DataFrame, pages: int = 1) -> DataFrame:
+    """Every request a crawl of ``orgs`` would send next, given its progress.
 
     The first page of every list not yet requested, the next ``pages`` pages of
     repository and PR lists that have not ended (the next page of review
     lists, which rarely have a second page), and the status of every merged
-    PR's head commit without a stored status. The list progress, the
-    repositories and the merged PRs are each derived once from the store.
+    PR's head commit without a stored status. Only ``orgs`` are asked for,
+    whatever else the store holds.
     """
-    progress = materialize(list_progress(stored))
-    repositories = materialize(repository_lists(stored))
-    merged = materialize(merged_prs(stored, repositories))
-    org_lists = spark.createDataFrame([(o,) for o in orgs], "org_name string").select(
+    org_lists = spark.createDataFrame([(o,) for o in orgs], "org_name string")
+    progress = progress.filter(F.col("org_name").isin(orgs))
+    lists = materialize(list_progress(progress))
+    kept = payloads.kept_list_pages(progress, F.col("usable"))
+    repositories = materialize(repository_lists(kept))
+    merged = materialize(merged_prs(kept, repositories))
+    org_lists = org_lists.select(
         "org_name",
         F.lit(None).cast("bigint").alias("repo_id"),
         F.lit(None).cast("bigint").alias("pr_number"),
     )
     review_lists = merged.select("org_name", "repo_id", "pr_number", "owner", "repo").distinct()
     return (
-        next_list_pages(org_lists, progress, "repos", pages)
-        .unionByName(next_list_pages(repositories, progress, "pulls", pages))
-        .unionByName(next_list_pages(review_lists, progress, "reviews", 1))
-        .unionByName(pending_statuses(stored, merged))
+        next_list_pages(org_lists, lists, "repos", pages)
+        .unionByName(next_list_pages(repositories, lists, "pulls", pages))
+        .unionByName(next_list_pages(review_lists, lists, "reviews", 1))
+        .unionByName(pending_statuses(progress, merged))
     )
 
 
@@ -253,6 +350,7 @@ def crawl(
     tasks: int = 8,
     pages_per_step: int = 4,
     max_steps: int | None = None,
+    retries: Retries = Retries(),
 ) -> DataFrame:
     """Fetch (or resume fetching) ``orgs`` into ``store`` until nothing is pending.
 
@@ -262,11 +360,14 @@ def crawl(
     """
     steps = 0
     while max_steps is None or steps < max_steps:
-        pending = pending_requests(spark, orgs, store.read(), pages_per_step).persist()
+        progress = store.progress()
+        if progress is None:
+            progress = page_progress(store.read())
+        pending = plan_requests(spark, orgs, progress, pages_per_step).persist()
         if pending.isEmpty():
             pending.unpersist()
             break
-        store.add(fetch_pages(pending, transport, tasks))
+        store.add(fetch_pages(pending, transport, tasks, retries))
         pending.unpersist()
         steps += 1
     return store.read()

@@ -6,10 +6,10 @@ status, the body text and ``fetched_at``. Keeping failures as data is what
 lets the audit tell "no reviews" from "reviews could not be fetched".
 
 Bodies are parsed with ``from_json`` against narrow schemas, so only the
-fields used are materialised. A body's shape is checked first: a list body
-must be a JSON array, a status body a JSON object, and nothing may follow it.
-``json_array_length`` and ``json_object_keys`` return NULL for malformed JSON and
-for the other shape, but ignore text after the value.
+fields used are materialised. A body's shape is checked first (``json_shape``): a
+list body must be a JSON array, a status body a JSON object, and nothing may
+follow it. Single quotes and raw control characters, which Spark's JSON functions
+let pass by default, make a body invalid.
 
 List endpoints (``repos``, ``pulls``) are paged. A list is read in page order
 until the first page that failed or is not a non-empty array; pages after it
@@ -46,26 +46,35 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.distinct()
 
 
-def is_one_json_value(body: Column) -> Column:
-    """True iff ``body`` is exactly one JSON value: put before another in an array, it makes two elements."""
-    return F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+_END = "end of body"
 
 
-def is_json_array(body: Column) -> Column:
-    """True iff ``body`` is a well-formed JSON array (possibly empty)."""
-    return F.coalesce(F.json_array_length(body).isNotNull() & is_one_json_value(body), F.lit(False))
+def json_shape(body: Column) -> Column:
+    """``list``, ``empty list`` or ``object`` if the text is exactly one such JSON value, else NULL.
+
+    The body is parsed once, as the first of two elements of an array: text
+    that is no single value gives an invalid array or another number of elements.
+    """
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')), "array<string>", _STRICT_JSON)
+    opening = F.substring(F.ltrim(body, F.lit(" \t\r\n")), 1, 1)
+
+    def shape(values: Column) -> Column:
+        single = (F.array_size(values) == 2) & (F.get(values, F.lit(1)) == _END)
+        listed = F.when(F.get(values, F.lit(0)) == "[]", "empty list").otherwise("list")
+        return F.when(single & (opening == "["), listed).when(single & (opening == "{"), "object")
+
+    return F.transform(F.array(elements), shape)[0]
 
 
-def is_json_object(body: Column) -> Column:
-    """True iff ``body`` is a well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(body).isNotNull() & is_one_json_value(body), F.lit(False))
+def has_shape(status: Column, body: Column, *shapes: str) -> Column:
+    """True iff a response succeeded and its body has one of the shapes."""
+    return F.coalesce((status == 200) & json_shape(body).isin(*shapes), F.lit(False))
 
 
 def is_usable_list_page(status: Column, body: Column) -> Column:
     """A list page that lets the crawl continue: HTTP 200 and a non-empty array."""
-    return F.coalesce(
-        (status == 200) & is_json_array(body) & (F.json_array_length(body) > 0), F.lit(False)
-    )
+    return has_shape(status, body, "list")
 
 
 def parsed_responses(responses: DataFrame, endpoint: str, schema) -> DataFrame:
@@ -74,17 +83,19 @@ def parsed_responses(responses: DataFrame, endpoint: str, schema) -> DataFrame:
     A digest of the body stays, so that exact repeats can be told from other
     answers without shuffling the text. ``usable_page`` is ``is_usable_list_page``.
     """
-    status, body = F.col("http_status"), F.col("body")
-    return responses.filter(F.col("endpoint") == endpoint).select(
+    body = F.col("body")
+    rows = responses.filter(F.col("endpoint") == endpoint).select(
         *RESPONSE_KEY,
         "http_status",
         "fetched_at",
         F.sha2(body, 256).alias("body_digest"),
-        is_usable_list_page(status, body).alias("usable_page"),
-        F.coalesce((status == 200) & is_json_array(body), F.lit(False)).alias("is_list"),
-        F.coalesce((status == 200) & is_json_object(body), F.lit(False)).alias("is_object"),
+        F.when(F.col("http_status") == 200, json_shape(body)).alias("shape"),
         F.from_json(body, schema).alias("parsed"),
     )
+    shape = F.coalesce("shape", F.lit(""))
+    return rows.withColumns(
+        {"usable_page": shape == "list", "is_list": shape.isin("list", "empty list"), "is_object": shape == "object"}
+    ).drop("shape")
 
 
 def kept_list_pages(rows: DataFrame, usable: Column | None = None) -> DataFrame:
@@ -180,7 +191,7 @@ def review_fetch_outcomes(responses: DataFrame) -> DataFrame:
     """
     reviews = responses.filter(F.col("endpoint") == "reviews")  # repeats change none of the values below
     status = F.col("http_status")
-    good = F.coalesce((status == 200) & is_json_array(F.col("body")), F.lit(False))
+    good = has_shape(status, F.col("body"), "list", "empty list")
     return reviews.groupBy("repo_id", "pr_number").agg(
         F.coalesce(F.min(F.when(status != 200, status)), F.lit(200)).alias("http_status"),
         F.bool_and(good).alias("ok"),
@@ -210,9 +221,9 @@ def fetch_failures(responses: DataFrame) -> DataFrame:
 
 def body_problem() -> Column:
     """True for a successful response whose body is not JSON of its endpoint's shape."""
-    body = F.col("body")
-    shape_ok = F.when(F.col("endpoint") == "status", is_json_object(body)).otherwise(is_json_array(body))
-    return (F.col("http_status") == 200) & ~shape_ok
+    is_object = F.coalesce(json_shape(F.col("body")) == "object", F.lit(False))
+    is_list = F.coalesce(json_shape(F.col("body")) != "object", F.lit(False))
+    return (F.col("http_status") == 200) & ~F.when(F.col("endpoint") == "status", is_object).otherwise(is_list)
 
 
 def malformed_bodies(responses: DataFrame) -> DataFrame:

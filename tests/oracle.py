@@ -16,6 +16,7 @@ TABLES = (
     "commit_statuses",
     "repo_documents",
     "api_responses",
+    "required_checks",
 )
 
 
