@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from mergewatch import jobs
 from mergewatch.plans.extract import report_from_responses
 from mergewatch.schemas import RESPONSE_KEY
-from mergewatch.sources.fetch import ResponseStore, crawl, pending_requests
+from mergewatch.sources import fetch
+from mergewatch.sources.fetch import ResponseStore, Retries, crawl, fetch_pages, pending_requests
 
 SHA = "{:040x}"
 
@@ -91,3 +92,41 @@ def test_a_crawl_ends_in_documents(spark, scratch):
     assert [(r.endpoint, r.repo_id, r.page, r.http_status) for r in failed] == [("pulls", 101, 1, 502)]
     # An organisation that the API does not know has no documents.
     assert jobs.crawl_org_documents(spark, "nobody", fake_api(), f"{scratch}/other").count() == 0
+
+
+def flaky(refusals):
+    """The fake API, but each request is refused the given number of times first."""
+    answer = fake_api()
+
+    def transport(requests):
+        answers = answer(requests)
+        refused = requests["attempt"] <= refusals
+        return answers.assign(http_status=answers["http_status"].where(~refused.to_numpy(), 503), body=answers["body"].where(~refused.to_numpy(), "{}"))
+
+    return transport
+
+
+def test_failed_requests_are_repeated_within_a_budget(spark):
+    paths = ["/orgs/acme/repos?per_page=100&page=2", "/repos/Acme/repo-1/pulls?state=closed&per_page=100&page=1"]
+    requests = spark.createDataFrame(
+        [("repos", "acme", None, None, None, page, path) for page, path in enumerate(paths)],
+        "endpoint string, org_name string, repo_id long, pr_number long, head_sha string, page int, path string",
+    )
+
+    def sent(refusals, retries):
+        return [(r.http_status, r.attempts) for r in fetch_pages(requests, flaky(refusals), 1, retries).orderBy("page").collect()]
+
+    assert sent(0, Retries()) == [(200, 1), (502, 1)]
+    assert sent(1, Retries()) == [(503, 1), (503, 1)]
+    assert sent(2, Retries(3, (0.0, 0.01))) == [(200, 3), (502, 4)]
+    assert sent(9, Retries(2)) == [(503, 3), (503, 3)]
+
+
+def test_an_audit_reads_each_body_once_for_its_plan(spark, scratch, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(fetch, "page_progress", lambda rows, own=fetch.page_progress: parsed.append(rows.count()) or own(rows))
+    report = jobs.audit_org(spark, "acme", fake_api(), f"{scratch}/store", report_path=f"{scratch}/report", author="dev-one")
+    merged = [n for n in range(1, 104) if n % 3 and n % 7]
+    assert sorted(r.pr_number for r in report.collect()) == merged
+    assert spark.read.parquet(f"{scratch}/report").count() == len(merged)
+    assert sum(parsed) == ResponseStore(spark, f"{scratch}/store").read().count()

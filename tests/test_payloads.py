@@ -6,9 +6,20 @@ All organisations, repositories, logins and bodies are made up for the tests.
 import json
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from mergewatch.plans.extract import facts_from_responses
 from mergewatch.sources.documents import read_documents
-from mergewatch.sources.payloads import fetch_failures, malformed_bodies, scan_pulls, valid_pages
+from mergewatch.sources.payloads import (
+    fetch_failures,
+    json_shape,
+    malformed_bodies,
+    review_fetch_outcomes,
+    scan_commit_status,
+    scan_pulls,
+    scan_reviews,
+    valid_pages,
+)
 
 T0 = datetime(2026, 1, 15, tzinfo=timezone.utc)
 DDL = (
@@ -68,3 +79,25 @@ def test_lists_stop_at_the_first_failed_page(spark):
 
 def test_an_empty_document_folder_reads_as_no_rows(spark, scratch):
     assert read_documents(spark, scratch).count() == 0
+
+
+def test_only_valid_json_of_the_right_shape_counts(spark):
+    shapes = {
+        "[]": "empty list", ' [ ] ': "empty list", '[{"a": 1, "a": 2}]': "list", ' \n[1, "x"]\t': "list", '[["a]", {}]]': "list",
+        "{}": "object", '{"a": [1], "a": 2}': "object",
+        "['a']": None, "{'a': 1}": None, '["a\tb"]': None, '{"a": "b\nc"}': None, "[1": None, "[1]]": None, "[1] x": None,
+        "{} {}": None, "[1,]": None, "1, 2": None, '"[a"': None, "null": None, "7": None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(body,) for body in shapes], "body string")
+    assert {r.body: r.shape for r in rows.select("body", json_shape(F.col("body")).alias("shape")).collect()} == shapes
+
+
+def test_bodies_with_single_quotes_are_quarantined_everywhere(spark):
+    quoted = "[{'id': 3, 'user': {'login': 'Rev'}, 'state': 'APPROVED'}]"
+    responses = _responses(spark, [(200, quoted)], status=(200, "{'state': 'success', 'statuses': [{'context': 'ci'}]}"))
+    assert {r.endpoint for r in malformed_bodies(responses).collect()} == {"reviews", "status"}
+    assert scan_reviews(responses).count() == 0
+    assert [(r.state, r.n_statuses) for r in scan_commit_status(responses).collect()] == [(None, None)]
+    assert [r.ok for r in review_fetch_outcomes(responses).collect()] == [False]
+    fact = facts_from_responses(responses).first()
+    assert (fact.approvers, fact.has_checks, fact.CHECKS_PASSED) == (None, False, "false")
