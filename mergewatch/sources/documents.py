@@ -8,11 +8,13 @@ declares both folder columns as strings, so nothing is inferred).
 
 * Null fields are written out, not omitted.
 * Timestamps are written with microseconds, so they read back equal.
-* Rewriting an organisation replaces its folder whole (a repository renamed or
-  gone since the last run disappears) and leaves other organisations alone.
+* Rewriting an organisation replaces all its documents and leaves other
+  organisations alone. One Spark job writes any number of organisations. The file
+  of a repository renamed or gone since the last run becomes empty, and an empty
+  file reads as no document.
 * Folders that hold a plain ``<org>/<repo>.json`` for each repository can be
-  read too (``plain_files``). Spark skips those whose name starts with ``.`` or
-  ``_``; rename them first.
+  read too (``plain_files``), through a data source that finds names starting with
+  ``.`` or ``_`` as well.
 * Reading uses the fixed schema. An ill-typed field is null and costs nothing
   else; a truncated file gives no row. In strict mode both fail the read.
 """
@@ -20,15 +22,15 @@ declares both folder columns as strings, so nothing is inferred).
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
-from mergewatch.operators.joins import lookup_join
 from mergewatch.schemas import DOCUMENT_BODY, DOCUMENT_FILE, FACT_COLUMNS, FACT_ELEMENT
-from mergewatch.session import scratch_path
+from mergewatch.session import materialize, session_conf
+from mergewatch.sources.crawl_files import CrawlFiles
 
 # Timestamps are written with microseconds and an explicit zone; whole seconds are read as well.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -52,60 +54,25 @@ def read_document_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_ARCHIVE).parquet(f"{root.rstrip('/')}/repo_documents.parquet")
 
 
-def write_documents(documents: DataFrame, root: str, parallel_orgs: int = 8) -> list[str]:
+def write_documents(documents: DataFrame, root: str) -> list[str]:
     """Write each ``(org, repo, pull_requests)`` row as one JSON file; returns the orgs written.
 
-    Each organisation's folder is replaced by a static overwrite of
-    ``<root>/org=<org>``, which removes repositories gone since the last run
-    and leaves other organisations alone. The writes of different
-    organisations are independent Spark jobs and run concurrently (up to
-    ``parallel_orgs`` at a time); each is distributed over the executors and
-    reads only its own organisation's rows, which are stored apart first. Two
-    documents for one repository are refused.
+    Two documents for one repository are refused. The rows are read more than
+    once, so pass stored ones.
     """
-    documents = _stored_by_org(documents.select("org", "repo", "pull_requests"))
-    _refuse_repeats(documents.select("org", "repo"))
-    folders = _org_folders(documents, root)
-
-    def write(org: str) -> None:
-        (
-            documents.filter(F.col("org") == org)
-            .select("repo", "pull_requests")
-            .write.mode("overwrite")
-            .partitionBy("repo")
-            .option("ignoreNullFields", False)
-            .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(folders[org])
-        )
-
-    return _each(folders, write, parallel_orgs)
-
-
-def _stored_by_org(rows: DataFrame) -> DataFrame:
-    """``rows`` stored in one folder for each organisation, so that a filter on ``org`` reads that folder alone."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "by-org")
-    rows.write.partitionBy("org").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _refuse_repeats(documents: DataFrame) -> None:
+    documents = documents.select("org", "repo", "pull_requests")
     repeated = documents.groupBy("org", "repo").count().filter("count > 1").first()
     if repeated:
-        raise ValueError(f"{repeated['count']} documents or first elements for {repeated.org}/{repeated.repo}; one file can hold one")
-
-
-def _org_folders(rows: DataFrame, root: str) -> dict[str, str]:
-    return {row.org: _org_folder(root, row.org) for row in rows.select("org").distinct().toLocalIterator()}
+        raise ValueError(f"{repeated['count']} documents for {repeated.org}/{repeated.repo}; one file can hold one")
+    orgs = _orgs(documents)
+    gone = _vanished(documents, root, orgs)
+    options = {"ignoreNullFields": False, "timestampFormat": JSON_TIMESTAMP_FORMAT}
+    _replacing(documents).options(**options).json(root)
+    _replacing(gone).text(root)
+    return orgs
 
 
-def _each(folders: dict[str, str], write, parallel_orgs: int) -> list[str]:
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_orgs, len(folders)))) as pool:
-        list(pool.map(write, folders))
-    return list(folders)
-
-
-def write_fact_documents(facts: DataFrame, root: str, parallel_orgs: int = 8) -> list[str]:
+def write_fact_documents(facts: DataFrame, root: str) -> list[str]:
     """Write one JSON document per ``(org_name, repo_name)`` of PR fact rows; returns the orgs written.
 
     The same documents as ``write_documents(nest_by_repo(facts), root)``
@@ -114,8 +81,9 @@ def write_fact_documents(facts: DataFrame, root: str, parallel_orgs: int = 8) ->
     rendered as one line of JSON text, and the lines of a repository are
     sorted and streamed into its file by the task that writes it, so a
     repository holding a large share of all PRs costs disk and time in one
-    task, not memory. Files are named ``part-*.txt`` (Spark's text writer) and
-    hold one JSON object each. Pass a materialized ``facts``.
+    task, not memory. The same sort tells the first and last element, which carry
+    the text around them. Files are named ``part-*.txt`` (Spark's text writer) and
+    hold one JSON object each. Pass stored ``facts``.
     """
     options = {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
     rows = facts.select(
@@ -124,38 +92,40 @@ def write_fact_documents(facts: DataFrame, root: str, parallel_orgs: int = 8) ->
         "pr_id",
         F.to_json(F.struct(*[F.col(c) for c in FACT_COLUMNS]), options).alias("json"),
     )
-    # The first element of each document is the one without a leading comma.
-    firsts = rows.groupBy("org", "repo").agg(F.min("pr_id").alias("_first"))
-    elements = lookup_join(rows, firsts, ["org", "repo"], spread=["pr_id"]).select(
-        "org",
-        "repo",
-        F.lit(1).alias("_part"),
-        "pr_id",
-        F.when(F.col("pr_id") == F.col("_first"), F.col("json"))
-        .otherwise(F.concat(F.lit(","), F.col("json")))
-        .alias("value"),
-    )
-    frame = [
-        firsts.select("org", "repo", F.lit(part).alias("_part"), F.lit(None).cast("bigint").alias("pr_id"), F.lit(text).alias("value"))
-        for part, text in ((0, '{"pull_requests":['), (2, "]}"))
-    ]
-    lines = _stored_by_org(elements.unionByName(frame[0]).unionByName(frame[1]))
-    # A repeated lowest pr_id would leave two elements without a comma between them.
-    _refuse_repeats(lines.filter((F.col("_part") == 1) & ~F.col("value").startswith(",")))
-    folders = _org_folders(lines, root)
-
-    def write(org: str) -> None:
-        (
-            lines.filter(F.col("org") == org)
-            .repartition("repo")
-            .sortWithinPartitions("repo", "_part", "pr_id")
-            .select("repo", "value")
-            .write.mode("overwrite")
-            .partitionBy("repo")
-            .text(folders[org])
-        )
-
-    return _each(folders, write, parallel_orgs)
+    elements = Window.partitionBy("org", "repo").orderBy("pr_id")
+    opening = F.when(F.row_number().over(elements) == 1, '{"pull_requests":[').otherwise(",")
+    closing = F.when(F.lead(F.lit(True)).over(elements).isNull(), "]}").otherwise("")
+    orgs = _orgs(rows)
+    gone = _vanished(rows, root, orgs)
+    _replacing(rows.select("org", "repo", F.concat(opening, "json", closing).alias("value"))).text(root)
+    _replacing(gone).text(root)
+    return orgs
+
+
+def _orgs(rows: DataFrame) -> list[str]:
+    return [_checked(row.org) for row in rows.select("org").distinct().toLocalIterator()]
+
+
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the folders of the repositories in ``rows`` and no others."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("org", "repo")
+
+
+def _vanished(documents: DataFrame, root: str, orgs: list[str]) -> DataFrame:
+    """An empty line for each repository of ``orgs`` that has a folder under ``root`` but no document any more."""
+    spark = documents.sparkSession
+    # Folder names are taken as text, so that "007" stays as it is. Only names are read, no contents.
+    with session_conf(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        try:
+            there = spark.read.format("binaryFile").load(root)
+        except AnalysisException:  # nothing was written there yet
+            there = None
+    if there is None or not {"org", "repo"} <= set(there.columns):
+        return spark.createDataFrame([], "org string, repo string, value string")
+    folders = there.filter(F.col("org").isin(orgs)).select("org", "repo").distinct()
+    gone = folders.join(documents.select("org", "repo").distinct(), ["org", "repo"], "left_anti")
+    # The folders change while documents are written.
+    return materialize(gone.withColumn("value", F.lit("")))
 
 
 def _checked(org: str) -> str:
@@ -180,21 +150,18 @@ def read_documents(
     """
     fields = DOCUMENT_BODY if plain_files else DOCUMENT_FILE
     schema = fields if strict else T.StructType([*fields.fields, T.StructField("_unread", T.StringType())])
-    reader = (
-        spark.read.schema(schema)
-        .option("multiLine", True)
-        .option("timestampFormat", JSON_TIMESTAMP_READ_FORMAT)
-        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_unread")
-        .option("pathGlobFilter", "*.{json,txt}")
-    )
+    options = {
+        "timestampFormat": JSON_TIMESTAMP_READ_FORMAT,
+        "mode": "FAILFAST" if strict else "PERMISSIVE",
+        "columnNameOfCorruptRecord": "_unread",
+    }
     if plain_files:
-        folder = "*" if org is None else _checked(org)
-        place = F.col("_metadata.file_path")
-        docs = reader.json(f"{root.rstrip('/')}/{folder}/*.json").withColumns(
-            {"org": F.regexp_extract(place, r"([^/]+)/[^/]+$", 1), "repo": F.regexp_extract(place, r"([^/]+)\.json$", 1)}
-        )
+        spark.dataSource.register(CrawlFiles)
+        reader = spark.read.format(CrawlFiles.name())
+        files = (reader if org is None else reader.option("org", _checked(org))).load(root)
+        docs = files.select(F.from_json("content", schema, options).alias("document"), "org", "repo").select("document.*", "org", "repo")
     else:
+        reader = spark.read.schema(schema).options(**options, multiLine=True, pathGlobFilter="*.{json,txt}")
         docs = reader.option("basePath", root).json(root if org is None else _org_folder(root, org))
     if strict:
         return docs

@@ -184,3 +184,37 @@ def test_plain_files_are_read_by_organisation(spark, scratch):
     acme = [("acme", "007", 2, time, "true"), ("acme", "Billing_API", 1, time, "true")]
     assert rows("acme") == acme
     assert rows() == [*acme, ("zeta", "z.js", 4, time, "true")]
+
+
+def test_repositories_gone_from_a_crawl_leave_no_document(spark, scratch):
+    from mergewatch.sources.documents import write_fact_documents
+
+    t = datetime(2024, 3, 1, tzinfo=UTC)
+    first = [(org, repo, [_fact(repo, 1, t)]) for org, repo in (("acme", "007"), ("acme", "gone"), ("acme", ".x"), ("beta", "b"), ("zeta", "z"))]
+    write_documents(_docs(spark, first), scratch)
+    second = spark.createDataFrame([_fact("007", 5, t), (1, "new", "Beta", "beta", 6, 6, "t", None, t, 1, True, None)], FACT_ELEMENT)
+    for _ in range(2):  # storing a crawl again changes nothing
+        assert sorted(write_fact_documents(second, scratch)) == ["acme", "beta"]
+        for strict in (False, True):
+            rows = read_documents(spark, scratch, strict=strict).select("org", "repo", F.explode("pull_requests.pr_id").alias("pr")).collect()
+            assert sorted(map(tuple, rows)) == [("acme", "007", 5), ("beta", "new", 6), ("zeta", "z", 1)]
+        assert read_documents(spark, scratch).count() == 3
+
+
+def test_plain_files_of_any_name_are_read(spark, scratch):
+    # Made-up documents: hidden names, a wrong type, one cut off, and files that are none.
+    element = '{"pr_id": %d, "approvers": %s, "CHECKS_PASSED": false}'
+    texts = {"acme/.github.json": element % (1, 1), "acme/_config.json": element % (2, '"two"') + "," + element % (3, 1), "acme/.json": element % (4, 1)}
+    for place, text in {**texts, "acme/notes.txt": "x", "acme/deep/er.json": "x", "zeta/z.json": element % (5, 1)}.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{place}"), exist_ok=True)
+        with open(f"{scratch}/{place}", "w") as file:
+            file.write('{\n "pull_requests": [' + text + "]}")
+    acme = read_documents(spark, scratch, "acme", plain_files=True)
+    rows = acme.select("repo", F.inline("pull_requests")).select("repo", "pr_id", "approvers", "CHECKS_PASSED").collect()
+    assert sorted(map(tuple, rows)) == [("", 4, 1, "false"), (".github", 1, 1, "false"), ("_config", 2, None, "false"), ("_config", 3, 1, "false")]
+    with open(f"{scratch}/zeta/cut.json", "w") as file:
+        file.write('{"pull_requests": [' + element % (6, 1))
+    assert [r.repo for r in read_documents(spark, scratch, "zeta", plain_files=True).collect()] == ["z"]
+    with pytest.raises(Exception):
+        read_documents(spark, scratch, "zeta", strict=True, plain_files=True).collect()
+    assert read_documents(spark, scratch, "nobody", plain_files=True).count() == 0
