@@ -13,8 +13,10 @@ Token ids are kept as the bytes of 32-bit numbers.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import batched
 
 import numpy as np
@@ -53,10 +55,23 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions ``start .. start + length - 1`` of every pair, one after the other."""
+    """Positions ``start .. start + length - 1`` of every pair, one after the other, in 32 bits."""
     ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+    places = np.repeat((starts - (ends - lengths)).astype(np.int32), lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    return places
+
+
+@contextmanager
+def no_cycle_search():
+    """Many small lists live at once here and none form cycles; looking for some takes a quarter of the time."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
 
 
 def id_bytes(ids) -> bytes:
@@ -74,6 +89,8 @@ class PartEncoder:
     def __init__(self, tokenizer, attached_space: bool, word_end: str = "</w>", remember: int = REMEMBERED_WORDS):
         self.tokenizer, self.attached, self.remember = tokenizer, attached_space, remember
         self.pattern = SPACED_PARTS if attached_space else WORD_PARTS
+        #: Whether the tokenizer ignores case, so that words can be told apart without it.
+        self.lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
         self.known: dict[str, bytes] = {}
         vocabulary = tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -156,6 +173,7 @@ class WordTokens:
                     self.known[keys[i]] = slot
         return np.array(found, np.int64)
 
+    @no_cycle_search()
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
         whole: list[int] = []
@@ -164,7 +182,7 @@ class WordTokens:
             whole = np.flatnonzero(runs).tolist()
             split = pc.split_pattern(texts, " ")
         else:
-            split = pc.ascii_split_whitespace(texts)
+            split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if getattr(self.encode, "lowers", False) else texts)
         offsets = split.offsets.to_numpy().astype(np.int64)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
