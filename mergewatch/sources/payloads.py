@@ -98,32 +98,42 @@ def parsed_responses(responses: DataFrame, endpoint: str, schema) -> DataFrame:
     ).drop("shape")
 
 
-def kept_list_pages(rows: DataFrame, usable: Column | None = None) -> DataFrame:
-    """List pages of ``rows`` before their list's stopping page; ``usable`` tells pages that do not stop it.
+LIST_KEY = ["endpoint", "org_name", "_list_repo"]
+
+
+def list_pages(rows: DataFrame) -> DataFrame:
+    """The rows of list endpoints, with ``LIST_KEY``."""
+    lists = rows.filter(F.col("endpoint").isin(*LIST_ENDPOINTS))
+    return lists.withColumn("_list_repo", F.coalesce(F.col("repo_id"), F.lit(-1)))
+
+
+def list_stops(lists: DataFrame, usable: Column) -> DataFrame:
+    """Per list its first page that stops it (``_stop``); NULL if none does.
+
+    A hash aggregation, combined map-side, so a repository with a huge PR list
+    reduces to one partial row per task.
+    """
+    return lists.groupBy(*LIST_KEY).agg(F.min(F.when(~usable, F.col("page"))).alias("_stop"))
+
 
-    The stopping page of each list is a hash aggregation (combined map-side, so
-    a repository with a huge PR list reduces to one partial row per task) and
-    is joined back through ``lookup_join``: broadcast while the number of lists
+def pages_before_stop(lists: DataFrame, stops: DataFrame) -> DataFrame:
+    """The pages of ``lists`` before their list's stopping page.
+
+    Stops are joined through ``lookup_join``: broadcast while the number of lists
     is bounded, salted beyond, so a hot list never lands in one task.
     """
-    lists = rows.filter(F.col("endpoint").isin(*LIST_ENDPOINTS)).withColumn(
-        "_list_repo", F.coalesce(F.col("repo_id"), F.lit(-1))
-    )
-    key = ["endpoint", "org_name", "_list_repo"]
+    joined = lookup_join(lists, stops, LIST_KEY, "left", spread=["page", "fetched_at"])
+    return joined.filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))).drop("_stop", "_list_repo")
+
+
+def kept_list_pages(rows: DataFrame, usable: Column | None = None) -> DataFrame:
+    """List pages of ``rows`` before their list's stopping page; ``usable`` tells pages that do not stop it."""
+    lists = list_pages(rows)
     if usable is None:
         usable = is_usable_list_page(F.col("http_status"), F.col("body"))
     # One small row per list, stored once: the size check and the join then
     # read it instead of parsing every page body twice.
-    stops = materialize(
-        lists.groupBy(*key).agg(
-            F.min(F.when(~usable, F.col("page"))).alias("_stop")
-        )
-    )
-    return (
-        lookup_join(lists, stops, key, spread=["page", "fetched_at"])
-        .filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-        .drop("_stop", "_list_repo")
-    )
+    return pages_before_stop(lists, materialize(list_stops(lists, usable)))
 
 
 def valid_pages(responses: DataFrame) -> DataFrame:

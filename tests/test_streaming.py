@@ -122,3 +122,21 @@ def test_upserts_do_not_depend_on_arrival_order(spark, tables, scratch):
     for batch_id, org in enumerate(reversed(orgs + orgs[:1])):
         backward.apply(documents.document_elements(docs.filter(F.col("org") == org)), batch_id)
     assert _rows(forward.current()) == _rows(backward.current())
+
+
+def test_valid_pages_do_not_depend_on_the_order_of_arrival(spark, tables, scratch):
+    from mergewatch.sources.payloads import valid_pages
+    from mergewatch.streaming.pages import current_valid_pages, start_valid_pages
+
+    responses = spark.read.parquet(f"{tables['odd']}/api_responses.parquet")
+    expected = sorted(map(repr, valid_pages(responses).collect()))
+    for order in (F.desc("page"), F.xxhash64("body")):
+        folder = f"{scratch}/{abs(hash(str(order)))}"
+        # One file for each micro-batch, and some rows again in the last one.
+        responses.repartitionByRange(5, order).write.parquet(f"{folder}/landing/a")
+        stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 2).parquet(f"{folder}/landing/*")
+        start_valid_pages(stream, f"{folder}/pages", f"{folder}/checkpoint").awaitTermination()
+        responses.limit(50).write.parquet(f"{folder}/landing/b")
+        stream = spark.readStream.schema(responses.schema).parquet(f"{folder}/landing/*")
+        start_valid_pages(stream, f"{folder}/pages", f"{folder}/checkpoint").awaitTermination()
+        assert sorted(map(repr, current_valid_pages(spark, f"{folder}/pages").collect())) == expected
