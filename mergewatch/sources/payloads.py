@@ -67,14 +67,19 @@ def json_shape(body: Column) -> Column:
     return F.transform(F.array(elements), shape)[0]
 
 
-def has_shape(status: Column, body: Column, *shapes: str) -> Column:
-    """True iff a response succeeded and its body has one of the shapes."""
-    return F.coalesce((status == 200) & json_shape(body).isin(*shapes), F.lit(False))
+def is_json_array(body: Column) -> Column:
+    """True iff ``body`` is exactly one JSON array (possibly empty)."""
+    return F.coalesce(json_shape(body).isin("list", "empty list"), F.lit(False))
+
+
+def is_json_object(body: Column) -> Column:
+    """True iff ``body`` is exactly one JSON object."""
+    return F.coalesce(json_shape(body) == "object", F.lit(False))
 
 
 def is_usable_list_page(status: Column, body: Column) -> Column:
     """A list page that lets the crawl continue: HTTP 200 and a non-empty array."""
-    return has_shape(status, body, "list")
+    return F.coalesce((status == 200) & (json_shape(body) == "list"), F.lit(False))
 
 
 def parsed_responses(responses: DataFrame, endpoint: str, schema) -> DataFrame:
@@ -201,7 +206,7 @@ def review_fetch_outcomes(responses: DataFrame) -> DataFrame:
     """
     reviews = responses.filter(F.col("endpoint") == "reviews")  # repeats change none of the values below
     status = F.col("http_status")
-    good = has_shape(status, F.col("body"), "list", "empty list")
+    good = F.coalesce((status == 200) & is_json_array(F.col("body")), F.lit(False))
     return reviews.groupBy("repo_id", "pr_number").agg(
         F.coalesce(F.min(F.when(status != 200, status)), F.lit(200)).alias("http_status"),
         F.bool_and(good).alias("ok"),
@@ -231,9 +236,9 @@ def fetch_failures(responses: DataFrame) -> DataFrame:
 
 def body_problem() -> Column:
     """True for a successful response whose body is not JSON of its endpoint's shape."""
-    is_object = F.coalesce(json_shape(F.col("body")) == "object", F.lit(False))
-    is_list = F.coalesce(json_shape(F.col("body")) != "object", F.lit(False))
-    return (F.col("http_status") == 200) & ~F.when(F.col("endpoint") == "status", is_object).otherwise(is_list)
+    body = F.col("body")
+    shape_ok = F.when(F.col("endpoint") == "status", is_json_object(body)).otherwise(is_json_array(body))
+    return (F.col("http_status") == 200) & ~shape_ok
 
 
 def malformed_bodies(responses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from mergewatch.operators.reviews import approvals_per_reviewer, review_state_co
 from mergewatch.operators.statuses import commit_check_flags
 from mergewatch.session import session_conf
 from mergewatch.sources import payloads
-from mergewatch.sources.fetch import RESPONSE_SCHEMA, list_progress
+from mergewatch.sources.fetch import RESPONSE_SCHEMA, list_progress, page_progress
 from mergewatch.streaming.upsert import UpsertTable
 
 T0 = datetime(2024, 1, 1)
@@ -41,7 +41,7 @@ def test_short_pages_do_not_end_a_list(spark):
     body = "[" + ",".join(["{}"] * 50) + "]"
     pages = [("pulls", "acme", 1, None, None, page, 200, body, T0) for page in (1, 2)]
     ended = [("pulls", "acme", 2, None, None, page, 200, text, T0) for page, text in ((1, body), (2, "[]"))]
-    found = list_progress(spark.createDataFrame(pages + ended, RESPONSE_SCHEMA)).collect()
+    found = list_progress(page_progress(spark.createDataFrame(pages + ended, RESPONSE_SCHEMA))).collect()
     assert {r._repo: (r._last, r._ended) for r in found} == {1: (2, False), 2: (2, True)}
 
 
