@@ -27,7 +27,6 @@ Null and empty texts have no words and no runs. Repeated rows get the same answe
 from __future__ import annotations
 
 from collections import defaultdict
-from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import count
 
