@@ -13,6 +13,8 @@ operators), ``mergewatch.plans`` (the audit and its reports),
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,21 @@ from mergewatch.functions.filters import apply_filters, filter_predicates
 from mergewatch.functions.verdicts import with_verdicts
 from mergewatch.operators import documents as docops
 from mergewatch.operators import listings, reviews, statuses
-from mergewatch.plans import comparison, documents_report, extract, facts, report_views, required_checks, summaries
+from mergewatch.plans import (
+    comparison,
+    completeness,
+    documents_report,
+    extract,
+    facts,
+    report_views,
+    required_checks,
+    summaries,
+    verdict_history as history,
+)
 from mergewatch.schemas import DOCUMENT_FILE, FACT_COLUMNS, REPORT_COLUMNS
 from mergewatch.session import materialize, scratch_path
 from mergewatch.sources import documents as docstore
-from mergewatch.sources import fetch, payloads, sinks
+from mergewatch.sources import author_index, fetch, payloads, sinks
 from mergewatch.sources.tables import read_crawl, read_table
 from mergewatch.streaming.upsert import UpsertTable
 
@@ -321,6 +333,22 @@ def audit_sample(spark: SparkSession, root: str, size: int = 25, seed: int = 202
     return comparison.audit_sample(_report(spark, root), size, seed)
 
 
+def lookup_authors(spark: SparkSession, root: str, names: Iterable[str], path: str | None = None) -> DataFrame:
+    """Store the report with an index of its authors, then find the rows of the given logins through it.
+
+    To look people up in a report stored earlier, call ``author_index.lookup_authors``.
+    """
+    path = path or scratch_path(spark, "report")
+    sinks.write_report(_report(spark, root), path)
+    author_index.index_authors(spark, path)
+    return author_index.lookup_authors(spark, path, names)
+
+
+def verdict_history(spark: SparkSession, root: str) -> DataFrame:
+    """Since when, and until when, the report gave each PR which verdicts."""
+    return history.verdict_history(read_crawl(spark, root))
+
+
 # Summaries -----------------------------------------------------------------
 
 
@@ -600,6 +628,11 @@ def fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     return payloads.fetch_failures(_responses(spark, root))
 
 
+def crawl_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository, whether the crawl saw all its PRs, and how many it lost."""
+    return completeness.crawl_completeness(_responses(spark, root))
+
+
 def malformed_bodies(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Quarantine successful responses whose body is unusable; returns the quarantine table.
 

@@ -25,7 +25,7 @@ def current_listings(pull_requests: DataFrame) -> DataFrame:
     return latest_rows(pull_requests, ["pr_id"], ["fetched_at", "page"])
 
 
-def _is_closed() -> F.Column:
+def is_closed() -> F.Column:
     return F.col("state").isNull() | (F.col("state") == "closed")
 
 
@@ -33,7 +33,7 @@ def closed_pulls(pull_requests: DataFrame) -> DataFrame:
     """Closed PRs: ``pr_id, repo_id, pr_number``."""
     return (
         current_listings(pull_requests)
-        .filter(_is_closed())
+        .filter(is_closed())
         .select("pr_id", "repo_id", F.col("number").alias("pr_number"))
     )
 
@@ -47,7 +47,7 @@ def merged_listings(pull_requests: DataFrame) -> DataFrame:
     return (
         current_listings(pull_requests)
         .withColumn("merged_at", parse_instant("merged_at"))
-        .filter(_is_closed() & F.col("merged_at").isNotNull())
+        .filter(is_closed() & F.col("merged_at").isNotNull())
     )
 
 
@@ -56,7 +56,7 @@ def repo_pull_summary(pull_requests: DataFrame, repositories: DataFrame) -> Data
     merged_at = parse_instant("merged_at")
     totals = (
         current_listings(pull_requests)
-        .filter(_is_closed())
+        .filter(is_closed())
         .groupBy("repo_id")
         .agg(
             F.count("*").alias("total_prs"),

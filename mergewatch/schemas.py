@@ -48,6 +48,12 @@ FACT_ELEMENT = T.StructType(
     ]
 )
 
+# One row of the report as stored.
+REPORT_ROW = T.StructType(
+    list(FACT_ELEMENT.fields)
+    + [T.StructField("passed_CR", T.StringType()), T.StructField("is_compliant", T.StringType())]
+)
+
 # One repository document as stored in a JSON file.
 DOCUMENT_BODY = T.StructType([T.StructField("pull_requests", T.ArrayType(FACT_ELEMENT))])
 

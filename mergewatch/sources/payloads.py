@@ -258,13 +258,13 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 DISTINCT_RESPONSES_SQL = "SELECT DISTINCT * FROM api_responses"
 
-_IS_ARRAY = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)"
+IS_ARRAY_SQL = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)"
 _IS_OBJECT = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
-_USABLE_PAGE = f"(http_status = 200 AND {_IS_ARRAY} AND json_array_length(CASE WHEN {_IS_ARRAY} THEN body END) > 0)"
+USABLE_PAGE_SQL = f"(http_status = 200 AND {IS_ARRAY_SQL} AND json_array_length(CASE WHEN {IS_ARRAY_SQL} THEN body END) > 0)"
 
 KEPT_LIST_PAGES_SQL = f"""
 SELECT endpoint, org_name, repo_id, pr_number, head_sha, page, http_status, body, fetched_at FROM (
-  SELECT *, min(CASE WHEN NOT coalesce({_USABLE_PAGE}, false) THEN page END)
+  SELECT *, min(CASE WHEN NOT coalesce({USABLE_PAGE_SQL}, false) THEN page END)
               OVER (PARTITION BY endpoint, org_name, repo_id) AS stop
   FROM ({DISTINCT_RESPONSES_SQL}) WHERE endpoint IN ('repos', 'pulls')
 ) WHERE stop IS NULL OR page < stop
@@ -296,13 +296,13 @@ SCAN_REVIEWS_SQL = f"""
 SELECT repo_id, pr_number, e.user.login AS reviewer, e.state AS state
 FROM (SELECT repo_id, pr_number, unnest(from_json(body, '[{{"user":{{"login":"VARCHAR"}},"state":"VARCHAR"}}]')) AS e
       FROM ({DISTINCT_RESPONSES_SQL})
-      WHERE endpoint = 'reviews' AND http_status = 200 AND {_IS_ARRAY})
+      WHERE endpoint = 'reviews' AND http_status = 200 AND {IS_ARRAY_SQL})
 """
 
 REVIEW_FETCH_OUTCOMES_SQL = f"""
 SELECT repo_id, pr_number,
        coalesce(min(http_status) FILTER (WHERE http_status <> 200), 200) AS http_status,
-       bool_and(coalesce(http_status = 200 AND {_IS_ARRAY}, false)) AS ok,
+       bool_and(coalesce(http_status = 200 AND {IS_ARRAY_SQL}, false)) AS ok,
        CAST(count(DISTINCT page) AS INTEGER) AS pages
 FROM ({DISTINCT_RESPONSES_SQL}) WHERE endpoint = 'reviews' GROUP BY repo_id, pr_number
 """
@@ -326,5 +326,5 @@ SELECT endpoint, org_name, repo_id, pr_number, head_sha, page, fetched_at,
        CAST(length(body) AS INTEGER) AS body_chars
 FROM ({DISTINCT_RESPONSES_SQL})
 WHERE http_status = 200
-  AND NOT CASE WHEN endpoint = 'status' THEN {_IS_OBJECT} ELSE {_IS_ARRAY} END
+  AND NOT CASE WHEN endpoint = 'status' THEN {_IS_OBJECT} ELSE {IS_ARRAY_SQL} END
 """
