@@ -26,6 +26,7 @@ from mergewatch.functions.verdicts import checks_passed, has_checks, with_verdic
 from mergewatch.operators.joins import lookup_join
 from mergewatch.operators.listings import ISO_INSTANT_REGEX, is_closed
 from mergewatch.operators.reviews import PR_KEY
+from mergewatch.session import materialize
 from mergewatch.sources.tables import Crawl
 
 COMMIT = ["repo_id", "head_sha"]
@@ -61,7 +62,8 @@ def approval_periods(pr_reviews: DataFrame, review_fetches: DataFrame) -> DataFr
     """
     failed = F.coalesce(F.col("http_status") != 200, F.lit(True)).cast("int")
     before = F.lag(failed, 1, 0).over(Window.partitionBy(*PR_KEY, "page").orderBy("fetched_at"))
-    fetches = review_fetches.select(
+    # Dealt by the PR, pages need no shuffle of their own.
+    fetches = review_fetches.repartition(*PR_KEY).select(
         *PR_KEY, "fetched_at", (failed - before).alias("failed_pages"), F.lit(1).alias("fetches"), F.lit(0).alias("approvals")
     )
     approvals = pr_reviews.filter(F.col("state") == "APPROVED").groupBy(*PR_KEY).agg(F.min("fetched_at").alias("fetched_at"))
@@ -107,7 +109,7 @@ def verdict_history(crawl: Crawl) -> DataFrame:
     ``valid_to`` is the first instant after the period, NULL if it lasts. A PR that a
     later listing shows as not merged has no verdict until it is listed as merged again.
     """
-    merged = merged_periods(crawl.pull_requests, crawl.repositories)
+    merged = materialize(merged_periods(crawl.pull_requests, crawl.repositories))  # read three times below
     changes = (
         merged.select("pr_id", "since", "until", F.col("since").alias("at"))
         .unionByName(
