@@ -41,9 +41,10 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def judge_urls(spark: SparkSession, root: str) -> DataFrame:
+def judge_urls(spark: SparkSession, root: str, suffix_file: str | None = None) -> DataFrame:
     """Allow or block every page by its URL.
 
+    ``suffix_file`` is a public suffix list, which tells the registered domain of a host.
     A page's URL ends in the number of the document taken from it; where that
     document is labelled, the page was good or bad.
     """
@@ -52,7 +53,8 @@ def judge_urls(spark: SparkSession, root: str) -> DataFrame:
     bad = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).when(F.col("quality") == 1, 0)
     outcomes = labels.groupBy("doc_id").agg(F.max(bad).alias("bad"))
     joined = pages.select("page_id", "url", number.alias("doc_id")).join(outcomes, "doc_id", "left")
-    return url_reputation.judge(joined)
+    suffixes = url_reputation.read_suffixes(spark, suffix_file) if suffix_file else None
+    return url_reputation.judge(joined, suffixes=suffixes)
 
 
 def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

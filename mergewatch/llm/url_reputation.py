@@ -19,16 +19,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergewatch.llm.texts import stored
+from mergewatch.operators.joins import lookup_join
 
 #: A host is blocked if more than this share of its pages is bad, at the lower bound.
 MAX_BAD = 0.5
 #: Standard deviations from the posterior mean to that bound (one-sided 95 %).
 Z = 1.645
-#: Suffixes of two labels under which names are registered.
+#: Suffixes of two labels under which names are registered, where no list of suffixes is given.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.au", "org.uk")
 
 
@@ -70,20 +71,54 @@ def deciding_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return found
 
 
-def with_domains(hosts: DataFrame) -> DataFrame:
-    """Adds the registered domain and the suffix of ``host``; a port is left out."""
-    name = F.regexp_replace("host", r":\d*$", "")
-    two = F.substring_index(name, ".", -2)
-    labels = F.when(two.isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1)
-    return hosts.withColumn("suffix", F.when(labels == 2, two).otherwise(F.substring_index(name, ".", -1))).withColumn(
-        "domain", F.when(labels == 2, F.substring_index(name, ".", -3)).otherwise(two)
+def read_suffixes(spark: SparkSession, path: str) -> DataFrame:
+    """Suffix rules from a file in the public suffix list's format, one row per ``tail`` of a host name.
+
+    ``co.uk`` is a suffix itself (``plain``), ``*.ck`` makes every name below ``ck``
+    one (``below``), and ``!www.ck`` takes a name out again (``exempt``). Names that
+    are not ASCII must be listed as they stand in URLs.
+    """
+    rule = F.lower(F.regexp_extract("value", r"^\s*(\S*)", 1))
+    rules = spark.read.text(path).select(rule.alias("rule")).filter((F.col("rule") != "") & ~F.col("rule").startswith("//"))
+    below, exempt = F.col("rule").startswith("*."), F.col("rule").startswith("!")
+    return rules.groupBy(F.regexp_replace("rule", r"^(\*\.|!)", "").alias("tail")).agg(
+        F.bool_or(~below & ~exempt).alias("plain"), F.bool_or(below).alias("below"), F.bool_or(exempt).alias("exempt")
+    )
+
+
+def _suffix_labels(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """Number of labels in each host's suffix: an exemption decides, else the longest rule, else the last label."""
+    size = F.size(F.split("name", r"\."))
+    tails = hosts.select("host", "name", size.alias("size"), F.explode(F.sequence(F.lit(1), size)).alias("n")).select(
+        "host", "size", "n", _last_labels(F.col("name"), F.col("n")).alias("tail")
     )
+    n = F.col("n")
+    exempted = F.max(F.when(F.col("exempt"), n - 1))
+    longest = F.max(F.when(F.col("below") & (n < F.col("size")), n + 1).when(F.col("plain"), n))
+    found = lookup_join(tails, suffixes, ["tail"], "left", spread=["host"])
+    return found.groupBy("host").agg(F.coalesce(exempted, longest, F.lit(1)).alias("labels"))
+
+
+def _last_labels(name: Column, n: Column) -> Column:
+    return F.call_function("substring_index", name, F.lit("."), -n)
+
+
+def with_domains(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """Adds the registered domain and the suffix of ``host``, by the rules of ``read_suffixes`` if given; a port is left out."""
+    named = hosts.withColumn("name", F.regexp_replace("host", r":\d*$", ""))
+    if suffixes is None:
+        two = F.substring_index("name", ".", -2)
+        named = named.withColumn("labels", F.when(two.isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1))
+    else:
+        named = named.join(_suffix_labels(named, suffixes), "host")
+    name, labels = F.col("name"), F.col("labels")
+    return named.withColumns({"suffix": _last_labels(name, labels), "domain": _last_labels(name, labels + 1)}).drop("name", "labels")
 
 
-def reputations(pages: DataFrame) -> DataFrame:
+def reputations(pages: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
     """For each ``host`` of ``pages`` (host, bad): posterior ``mean`` and ``lower`` bound of its share of bad pages."""
     counts = pages.groupBy("host").agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("y"), F.count("bad").alias("n"))
-    hosts = stored(with_domains(counts), "host-outcomes")
+    hosts = stored(with_domains(counts, suffixes), "host-outcomes")
     total = hosts.agg(F.coalesce(F.sum("y"), F.lit(0)).alias("y"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     suffixes, domains = (
         hosts.groupBy(*keys).agg(F.sum("y").alias("y"), F.sum("n").alias("n")) for keys in (["suffix"], ["suffix", "domain"])
@@ -127,14 +162,17 @@ def prior_weight(groups: DataFrame) -> float:
     return 1 / r - 1
 
 
-def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, max_bad: float = MAX_BAD) -> DataFrame:
+def judge(
+    pages: DataFrame, rules: tuple[Rule, ...] = RULES, max_bad: float = MAX_BAD, suffixes: DataFrame | None = None
+) -> DataFrame:
     """Per row of ``pages``: page_id, host, path, deciding rule, verdict, and the host's share of bad pages.
 
     ``pages`` has ``page_id``, ``url`` and ``bad``: 1 or 0 for a page with a
     known outcome, else null. Without any outcome all hosts are allowed.
+    ``suffixes`` are the rules by which names are registered (``read_suffixes``).
     """
     urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"), F.col("bad").cast("long").alias("bad"))
-    hosts = stored(reputations(urls), "host-reputations")
+    hosts = stored(reputations(urls, suffixes), "host-reputations")
     decided = F.coalesce(F.col("decided.verdict"), F.when(F.col("lower") > max_bad, "block").otherwise("allow"))
     return (
         urls.withColumn("decided", deciding_rule(F.col("host"), F.col("path"), rules))

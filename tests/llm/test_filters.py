@@ -161,3 +161,24 @@ def test_registered_domains(spark):
         "localhost": ("localhost", "localhost"),
         "": ("", ""),
     }
+
+
+def test_registered_domains_by_a_list_of_suffixes(spark, tmp_path):
+    rules = tmp_path / "suffixes.dat"  # made up for the test, in the public list's format
+    rules.write_text("// names\n\ncom\nuk\nco.uk  a remark\n*.ck\n!www.ck\nck\nA.Host.Com\n*.host.com\n")
+    expected = {
+        "a.b.example.com": ("example.com", "com"),
+        "www.shop.co.uk:80": ("shop.co.uk", "co.uk"),
+        "x.shop.any.ck": ("shop.any.ck", "any.ck"),
+        "x.www.ck": ("www.ck", "ck"),  # exempt
+        "ck": ("ck", "ck"),
+        "m.n.a.host.com": ("n.a.host.com", "a.host.com"),
+        "unlisted.zone": ("unlisted.zone", "zone"),
+        "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    suffixes = url_reputation.read_suffixes(spark, str(rules))
+    assert {r.host: (r.domain, r.suffix) for r in url_reputation.with_domains(hosts, suffixes).collect()} == expected
+    pages = spark.createDataFrame([(i, f"http://{h}/", i % 2) for i, h in enumerate(expected)], "page_id int, url string, bad int")
+    assert url_reputation.judge(pages, suffixes=suffixes).count() == len(expected)
+    assert url_reputation.judge(pages.limit(0), suffixes=suffixes).count() == 0
