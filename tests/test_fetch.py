@@ -130,3 +130,19 @@ def test_an_audit_reads_each_body_once_for_its_plan(spark, scratch, monkeypatch)
     assert sorted(r.pr_number for r in report.collect()) == merged
     assert spark.read.parquet(f"{scratch}/report").count() == len(merged)
     assert sum(parsed) == ResponseStore(spark, f"{scratch}/store").read().count()
+
+
+def test_a_transport_is_told_what_is_known_of_each_request(spark):
+    requests = spark.createDataFrame(
+        [("pulls", "acme", 7, None, None, page, f"/{page}") for page in (1, 2, 3)],
+        "endpoint string, org_name string, repo_id long, pr_number long, head_sha string, page int, path string",
+    )
+    # Made-up ETags; the last row belongs to no request.
+    context = requests.filter("page < 3").drop("path").withColumn("etag", F.concat(F.lit("tag-"), "page"))
+    context = context.unionByName(context.withColumn("repo_id", F.lit(8).cast("long")))
+
+    def transport(batch):
+        return pd.DataFrame({"http_status": 304, "body": batch["etag"].fillna("none")})
+
+    answers = fetch_pages(requests, transport, 2, context=context).orderBy("page").collect()
+    assert [(r.page, r.http_status, r.body) for r in answers] == [(1, 304, "tag-1"), (2, 304, "tag-2"), (3, 304, "none")]
