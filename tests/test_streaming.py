@@ -19,6 +19,7 @@ from mergewatch.sources.payloads import fetch_failures
 from mergewatch.sources.tables import read_crawl, read_table
 from mergewatch.streaming import approvals, documents, failures, listings
 from mergewatch.streaming.sources import landed_stream
+from mergewatch.streaming.upsert import UpsertTable
 
 
 def _rows(df):
@@ -140,3 +141,24 @@ def test_valid_pages_do_not_depend_on_the_order_of_arrival(spark, tables, scratc
         stream = spark.readStream.schema(responses.schema).parquet(f"{folder}/landing/*")
         start_valid_pages(stream, f"{folder}/pages", f"{folder}/checkpoint").awaitTermination()
         assert sorted(map(repr, current_valid_pages(spark, f"{folder}/pages").collect())) == expected
+
+
+def test_looking_up_a_micro_batch_collects_no_keys(spark, scratch):
+    table = UpsertTable(spark, f"{scratch}/table", ["id"], ["version"])
+    table.apply(spark.range(6).selectExpr("id", "1 AS version"), 0)
+    table.apply(spark.range(3).selectExpr("id", "2 AS version"), 1)
+    keys = spark.createDataFrame([(2,), (4,), (4,), (9,)], "id long")
+    found = table.current_for(keys)
+    assert sorted(map(tuple, found.collect())) == [(2, 2), (4, 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_evidence_is_stored_as_its_joins_need_it(spark):
+    rows = spark.createDataFrame([(1, n, n) for n in range(9)], "repo_id long, pr_number long, n long")
+    placed = listings._placed(rows, ["repo_id", "pr_number"])
+    joined = rows.hint("merge").join(placed.withColumnRenamed("n", "m"), ["repo_id", "pr_number"], "left")
+    assert joined.filter("n = m").count() == 9
+    # Only the other side is shuffled.
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
