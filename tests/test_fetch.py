@@ -75,6 +75,14 @@ def test_crawl_pages_and_stops(spark, scratch):
     assert pending_requests(spark, ["acme"], stored).count() == 0
 
 
+def test_a_step_plans_reviews_only_once_all_lists_are_complete(spark, scratch):
+    crawl(spark, ["acme"], fake_api(), ResponseStore(spark, f"{scratch}/store"), tasks=2, pages_per_step=1)
+    steps = spark.read.option("basePath", f"{scratch}/store").parquet(f"{scratch}/store/step=*")
+    found = [tuple(r.e) for r in steps.groupBy("step").agg(F.sort_array(F.collect_set("endpoint")).alias("e")).orderBy("step").collect()]
+    # Three pages of each list, the last one empty; then reviews, which have a second page.
+    assert found == [("repos",)] * 3 + [("pulls",)] * 3 + [("reviews", "status"), ("reviews",)]
+
+
 def test_an_interrupted_crawl_resumes_where_it_stopped(spark, scratch):
     full = crawl(spark, ["acme"], fake_api(), ResponseStore(spark, f"{scratch}/full"), tasks=4)
     store = ResponseStore(spark, f"{scratch}/partial")
@@ -122,6 +130,21 @@ def test_failed_requests_are_repeated_within_a_budget(spark):
     assert sent(9, Retries(2)) == [(503, 3), (503, 3)]
 
 
+def test_failed_requests_are_repeated_together(spark):
+    requests = spark.range(300).selectExpr(
+        "'repos' endpoint", "'acme' org_name", "id repo_id", "cast(null as long) pr_number", "cast(null as string) head_sha", "1 page", "'/' path"
+    )
+
+    def transport(batch):
+        """Refuses every tenth request once; a body tells how many requests were sent with it."""
+        refused = (batch["repo_id"] % 10 == 0) & (batch["attempt"] == 1)
+        return pd.DataFrame({"http_status": refused.map({True: 503, False: 200}), "body": str(len(batch))})
+
+    answers = fetch_pages(requests, transport, 1, Retries(2)).collect()
+    assert sorted(r.repo_id for r in answers) == list(range(300))
+    assert {(r.repo_id % 10 == 0, r.attempts, r.http_status, r.body) for r in answers} == {(False, 1, 200, "100"), (True, 2, 200, "30")}
+
+
 def test_an_audit_reads_each_body_once_for_its_plan(spark, scratch, monkeypatch):
     parsed = []
     monkeypatch.setattr(fetch, "page_progress", lambda rows, own=fetch.page_progress: parsed.append(rows.count()) or own(rows))
