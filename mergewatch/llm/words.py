@@ -17,7 +17,7 @@ import gc
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import batched
+from itertools import batched, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -116,13 +116,13 @@ class PartEncoder:
     def __call__(self, words: list[str]) -> list[bytes]:
         plain = [PLAIN.fullmatch(word) is not None for word in words]
         parts = [self.pattern.findall(word) if own else () for word, own in zip(words, plain, strict=True)]
-        new = {part for own in parts for part in own if part not in self.known}
+        new = set(chain.from_iterable(parts)).difference(self.known)
         spaces, joined = ([part for part in new if part.isspace() == blank] for blank in (True, False))
         fresh = [*spaces, *joined]
         room = max(0, self.remember - len(self.known))
         self.known.update(zip(fresh, self._whole(spaces) + self._joined(joined), strict=True))
         others = iter(self._whole([word for word, own in zip(words, plain, strict=True) if not own]))
-        found = [b"".join([self.known[part] for part in own]) if own_parts else next(others) for own, own_parts in zip(parts, plain, strict=True)]
+        found = [b"".join(map(self.known.__getitem__, own)) if own_parts else next(others) for own, own_parts in zip(parts, plain, strict=True)]
         for part in fresh[room:]:
             del self.known[part]
         return found
@@ -161,17 +161,18 @@ class WordTokens:
 
     def _slots(self, keys: list[str], strings: list[str]) -> np.ndarray:
         """Where the tokens of each string are; ``keys`` are what they are remembered by."""
-        found = [self.known.get(key, -1) for key in keys]
-        new = [i for i, slot in enumerate(found) if slot < 0]
+        found = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(found < 0).tolist()
         if new:
             first = self.n_words
             for part in batched(new, ENCODED_WORDS):
                 self._add(self.encode([strings[i] for i in part]))
+            found[new] = np.arange(first, first + len(new))
             for slot, i in enumerate(new, first):
-                found[i] = slot
-                if len(self.known) < self.remember:
-                    self.known[keys[i]] = slot
-        return np.array(found, np.int64)
+                if len(self.known) >= self.remember:
+                    break
+                self.known[keys[i]] = slot
+        return found
 
     @no_cycle_search()
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +186,7 @@ class WordTokens:
             split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if getattr(self.encode, "lowers", False) else texts)
         offsets = split.offsets.to_numpy().astype(np.int64)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
         if self.attached:
             slots = self._slots(distinct, [" " + word for word in distinct])
         else:
