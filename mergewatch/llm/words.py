@@ -216,4 +216,6 @@ class WordTokens:
             ids, counts = self._encode_slice(part)
             if len(self.known) >= self.remember and len(self.known) == kept[2]:
                 self.n_words, self.n_ids = kept[:2]  # nothing new was remembered
+            # Workers outlive their tasks, and Arrow keeps the memory of the largest slice unless told otherwise.
+            pa.default_memory_pool().release_unused()
             yield len(part), ids, counts

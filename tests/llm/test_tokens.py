@@ -3,13 +3,14 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mergewatch.llm import byte_bpe, packing, sentence_pieces, token_files, unigram
+from mergewatch.llm import byte_bpe, packing, sentence_pieces, token_files, unigram, words
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of tokenizers")
@@ -272,3 +273,12 @@ def test_packed_documents(spark):
 
 def test_packing_an_empty_table(spark):
     assert packing.pack_documents(table(spark, ["x"]).limit(0), BYTES_JSON, True).count() == 0
+
+
+def test_memory_of_a_slice_is_given_back_before_its_ids_are_used(monkeypatch):
+    released = []
+    monkeypatch.setattr(words.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(1)))
+    tokens = words.WordTokens(lambda strings: [words.id_bytes([len(s)] if s else []) for s in strings], attached_space=False)
+    for n, (_, ids, _) in enumerate(tokens(pa.array(["a bc", None])), 1):
+        assert (ids.tolist(), len(released)) == ([1, 2], n)
+    assert released
