@@ -3,31 +3,33 @@
 Tokenizers split texts at white space before anything else, so a text's tokens
 are those of its words in turn. Most words of a corpus repeat; a worker
 therefore runs the tokenizer once for each distinct word it meets and looks the
-others up. Arrow splits the texts and finds the distinct words of a batch.
+others up. Arrow splits the texts, finds the distinct words of a batch and looks
+them up, so only words that are new become Python strings.
 
 A new word is itself made of parts that the tokenizer keeps apart: runs of
 letters, digits and marks. ``PartEncoder`` runs it once for each distinct part,
 many of them in one string, since a call costs more than a short word does.
-Token ids are kept as the bytes of 32-bit numbers.
+Token ids are kept as 32-bit numbers, those of all words in one array.
 """
 
 from __future__ import annotations
 
 import gc
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import batched, chain, repeat
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words that one worker remembers, about 200 bytes each. Beyond it words are still encoded, only not kept.
+#: Words that one worker remembers. Beyond it words are still encoded, only not kept.
 REMEMBERED_WORDS = 250_000
+#: Bytes that remembered words have together at most; ordinary words need a tenth of it.
+REMEMBERED_BYTES = 32 << 20
 #: Text that is held in token form at once; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
-#: Words given to the tokenizer at once; what it returns for each is large.
+#: Strings given to the tokenizer at once; what it returns for each is large.
 ENCODED_WORDS = 4096
 #: Parts of words that are encoded as one string.
 PARTS_IN_STRING = 256
@@ -35,12 +37,15 @@ PARTS_IN_STRING = 256
 SPACE_RUN = r"[\t-\r \x{85}\p{Z}] (?:[\t-\r \x{85}\p{Z}]|$)"
 
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff\u0401\u0410-\u044f\u0451"
-#: Words of printable ASCII, Latin-1 and Russian letters. No normalization changes where their parts begin; others are encoded whole.
-PLAIN = re.compile(f"[\t\n\r -~\u00d7\u00f7{_LETTERS}]*")
+#: Found in words that are encoded whole. Others hold printable ASCII, Latin-1 and Russian letters, in which no normalization
+#: changes where parts begin, and no white space in a row.
+NOT_PLAIN = f"[^\t\n\r -~\u00d7\u00f7{_LETTERS}]|[\t\n\r ][\t\n\r ]"
 #: Parts with the space before them, as byte-level tokenizers cut a text.
-SPACED_PARTS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
+SPACED_PARTS = rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s"
 #: Parts of a word in any case, single digits, as tokenizers with word ends cut it.
-WORD_PARTS = re.compile(rf"'(?i:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
+WORD_PARTS = rf"'(?i:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+"
+#: Stands between the parts of a word; no plain word holds it.
+PART_END = "\x1f"
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -78,6 +83,58 @@ def id_bytes(ids) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
 
+def strings_at(strings: pa.Array, places: np.ndarray) -> list[str]:
+    return strings.take(pa.array(places)).to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
+
+
+class TokenStore:
+    """Token ids of strings. The first ``remember`` strings stay known, others until ``forget_others``."""
+
+    def __init__(self, remember: int):
+        self.remember = remember
+        self.known = pa.array([], pa.string())
+        self.ids = np.zeros(1 << 16, np.int32)
+        self.starts, self.lengths = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int32)
+        self.n_ids = self.n_strings = 0
+
+    def _add(self, encoded: list[bytes]) -> None:
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        n_ids, n_strings = self.n_ids + int(lengths.sum()), self.n_strings + len(encoded)
+        while n_ids > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while n_strings > len(self.starts):
+            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+            self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
+        self.ids[self.n_ids : n_ids] = np.frombuffer(b"".join(encoded), np.int32)
+        self.starts[self.n_strings : n_strings] = self.n_ids + np.cumsum(lengths) - lengths
+        self.lengths[self.n_strings : n_strings] = lengths
+        self.n_ids, self.n_strings = n_ids, n_strings
+
+    def slots(self, keys: pa.Array, encode: Callable[[np.ndarray], list[bytes]]) -> np.ndarray:
+        """Where the ids of each of the distinct ``keys`` are. ``encode`` gets the positions of those that are not known."""
+        found = pc.fill_null(pc.index_in(keys, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            found[new] = np.arange(self.n_strings, self.n_strings + len(new))
+            if self.n_strings == len(self.known) < self.remember:
+                fresh = keys.take(pa.array(new[: self.remember - len(self.known)]))
+                sizes = np.cumsum(pc.binary_length(fresh).to_numpy(), dtype=np.int64)
+                fits = np.searchsorted(sizes, REMEMBERED_BYTES - self.known.nbytes, side="right")
+                self.known = pa.concat_arrays([self.known, fresh.slice(0, int(fits))])
+            self._add(encode(new))
+        return found
+
+    def ids_at(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``slots`` in turn, and where each one's begin (one more at the end)."""
+        lengths = self.lengths[slots]
+        return self.ids[ragged(self.starts[slots], lengths)], np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+    def forget_others(self) -> None:
+        if self.n_strings > len(self.known):
+            self.n_strings = len(self.known)
+            self.n_ids = int(self.starts[self.n_strings])
+
+
 class PartEncoder:
     """Encodes words with a ``tokenizers.Tokenizer``, one call for many parts.
 
@@ -87,44 +144,54 @@ class PartEncoder:
     """
 
     def __init__(self, tokenizer, attached_space: bool, word_end: str = "</w>", remember: int = REMEMBERED_WORDS):
-        self.tokenizer, self.attached, self.remember = tokenizer, attached_space, remember
+        self.tokenizer, self.attached = tokenizer, attached_space
         self.pattern = SPACED_PARTS if attached_space else WORD_PARTS
         #: Whether the tokenizer ignores case, so that words can be told apart without it.
         self.lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
-        self.known: dict[str, bytes] = {}
+        self.parts = TokenStore(remember)
         vocabulary = tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[tokenizer.encode("\n").ids if attached_space else [i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
 
     def _whole(self, words: list[str]) -> list[bytes]:
-        return [id_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [id_bytes(e.ids) for some in batched(words, ENCODED_WORDS) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
 
     def _joined(self, parts: list[str]) -> list[bytes]:
         """The ids of parts that hold no white space but one before them."""
-        groups = list(batched(parts, PARTS_IN_STRING))
         between = "\n" if self.attached else " "
         found = []
-        for group, e in zip(groups, self.tokenizer.encode_batch_fast([between.join(g) + between for g in groups], add_special_tokens=False), strict=True):
-            ids = np.array(e.ids, np.int32)
-            stops = np.flatnonzero(self.last[ids]) + 1
-            if len(stops) != len(group):
-                raise ValueError("the tokenizer does not keep letters, digits and marks apart")
-            data, starts = ids.tobytes(), [0, *stops[:-1].tolist()]
-            found += [data[4 * a : 4 * (b - self.attached)] for a, b in zip(starts, stops.tolist(), strict=True)]
+        for some in batched(parts, ENCODED_WORDS):
+            groups = list(batched(some, PARTS_IN_STRING))
+            for group, e in zip(groups, self.tokenizer.encode_batch_fast([between.join(g) + between for g in groups], add_special_tokens=False), strict=True):
+                ids = np.array(e.ids, np.int32)
+                stops = np.flatnonzero(self.last[ids]) + 1
+                if len(stops) != len(group):
+                    raise ValueError("the tokenizer does not keep letters, digits and marks apart")
+                data, starts = ids.tobytes(), [0, *stops[:-1].tolist()]
+                found += [data[4 * a : 4 * (b - self.attached)] for a, b in zip(starts, stops.tolist(), strict=True)]
+        return found
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        blank = [i for i, part in enumerate(parts) if not part or part.isspace()]
+        found = self._joined([part for part in parts if part and not part.isspace()])
+        for i, own in zip(blank, self._whole([parts[i] for i in blank]), strict=True):
+            found.insert(i, own)
         return found
 
     def __call__(self, words: list[str]) -> list[bytes]:
-        plain = [PLAIN.fullmatch(word) is not None for word in words]
-        parts = [self.pattern.findall(word) if own else () for word, own in zip(words, plain, strict=True)]
-        new = set(chain.from_iterable(parts)).difference(self.known)
-        spaces, joined = ([part for part in new if part.isspace() == blank] for blank in (True, False))
-        fresh = [*spaces, *joined]
-        room = max(0, self.remember - len(self.known))
-        self.known.update(zip(fresh, self._whole(spaces) + self._joined(joined), strict=True))
-        others = iter(self._whole([word for word, own in zip(words, plain, strict=True) if not own]))
-        found = [b"".join(map(self.known.__getitem__, own)) if own_parts else next(others) for own, own_parts in zip(parts, plain, strict=True)]
-        for part in fresh[room:]:
-            del self.known[part]
+        strings = pa.array(words, pa.string())
+        whole = pc.match_substring_regex(strings, NOT_PLAIN)
+        cut = pc.replace_substring_regex(pc.if_else(whole, "", strings), self.pattern, r"\0" + PART_END)
+        split = pc.split_pattern(cut, PART_END)  # with an empty part at the end of each word
+        parts = split.flatten().dictionary_encode()
+        slots = self.parts.slots(parts.dictionary, lambda new: self._encode_parts(strings_at(parts.dictionary, new)))
+        ids, starts = self.parts.ids_at(slots[parts.indices.to_numpy()])
+        self.parts.forget_others()
+        data, ends = ids.tobytes(), (4 * starts[split.offsets.to_numpy()]).tolist()
+        found = [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        others = np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist()
+        for i, own in zip(others, self._whole([words[i] for i in others]), strict=True):
+            found[i] = own
         return found
 
 
@@ -140,39 +207,8 @@ class WordTokens:
     def __init__(
         self, encode: Callable[[list[str]], list[bytes]], attached_space: bool, remember: int = REMEMBERED_WORDS, runs: str = SPACE_RUN
     ):
-        self.encode, self.attached, self.remember, self.runs = encode, attached_space, remember, runs
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.int32)
-        self.starts, self.lengths = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
-        self.n_ids = self.n_words = 0
-
-    def _add(self, encoded: list[bytes]) -> None:
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        n_ids, n_words = self.n_ids + int(lengths.sum()), self.n_words + len(encoded)
-        while n_ids > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while n_words > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
-        self.ids[self.n_ids : n_ids] = np.frombuffer(b"".join(encoded), np.int32)
-        self.starts[self.n_words : n_words] = self.n_ids + np.cumsum(lengths) - lengths
-        self.lengths[self.n_words : n_words] = lengths
-        self.n_ids, self.n_words = n_ids, n_words
-
-    def _slots(self, keys: list[str], strings: list[str]) -> np.ndarray:
-        """Where the tokens of each string are; ``keys`` are what they are remembered by."""
-        found = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
-        new = np.flatnonzero(found < 0).tolist()
-        if new:
-            first = self.n_words
-            for part in batched(new, ENCODED_WORDS):
-                self._add(self.encode([strings[i] for i in part]))
-            found[new] = np.arange(first, first + len(new))
-            for slot, i in enumerate(new, first):
-                if len(self.known) >= self.remember:
-                    break
-                self.known[keys[i]] = slot
-        return found
+        self.encode, self.attached, self.runs = encode, attached_space, runs
+        self.words = TokenStore(remember)
 
     @no_cycle_search()
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,23 +221,27 @@ class WordTokens:
         else:
             split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if getattr(self.encode, "lowers", False) else texts)
         offsets = split.offsets.to_numpy().astype(np.int64)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
-        if self.attached:
-            slots = self._slots(distinct, [" " + word for word in distinct])
-        else:
-            slots = self._slots(distinct, distinct)
-        index = words.indices.to_numpy()
         offsets -= offsets[0]
-        places = slots[index] if len(index) else np.zeros(0, np.int64)
+        words = split.flatten().dictionary_encode()
+        keys, index = words.dictionary, words.indices.to_numpy()
         if self.attached and len(texts):
-            # A text's first word has no space before it; no remembered word holds a space, so "word " is free as its key.
-            firsts = offsets[:-1]
-            names = [distinct[i] for i in index[firsts]]
-            places[firsts] = self._slots([name + " " for name in names], names)
-        lengths = self.lengths[places]
-        sums = np.concatenate([[0], np.cumsum(lengths)])
-        ids, counts = self.ids[ragged(self.starts[places], lengths)], sums[offsets[1:]] - sums[offsets[:-1]]
+            # Words are remembered with the space before them, but a text's first word has none.
+            first = words.take(pa.array(offsets[:-1])).dictionary_decode().dictionary_encode()
+            index = index.copy()
+            index[offsets[:-1]] = len(keys) + first.indices.to_numpy()
+            # No word holds a space, so "word " is free as the key of a first one.
+            keys = pa.concat_arrays([keys, pc.binary_join_element_wise(first.dictionary, "", " ")])
+
+        def encode(new: np.ndarray) -> list[bytes]:
+            strings = strings_at(keys, new)
+            if self.attached:
+                n = int(np.searchsorted(new, len(words.dictionary)))
+                strings = [" " + word for word in strings[:n]] + [word[:-1] for word in strings[n:]]
+            return self.encode(strings)
+
+        ids, starts = self.words.ids_at(self.words.slots(keys, encode)[index])
+        self.words.forget_others()
+        counts = starts[offsets[1:]] - starts[offsets[:-1]]
         if whole:
             parts = np.split(ids, np.cumsum(counts)[:-1])
             for i, own in zip(whole, self.encode([texts[i].as_py() for i in whole]), strict=True):
@@ -212,10 +252,7 @@ class WordTokens:
     def __call__(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each slice of ``texts`` (null: empty): its number of texts, their ids, and the ids per text."""
         for part in slices(pc.fill_null(texts, "")):
-            kept = self.n_words, self.n_ids, len(self.known)
             ids, counts = self._encode_slice(part)
-            if len(self.known) >= self.remember and len(self.known) == kept[2]:
-                self.n_words, self.n_ids = kept[:2]  # nothing new was remembered
             # Workers outlive their tasks, and Arrow keeps the memory of the largest slice unless told otherwise.
             pa.default_memory_pool().release_unused()
             yield len(part), ids, counts

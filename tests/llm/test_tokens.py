@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from types import SimpleNamespace
 
@@ -282,3 +283,25 @@ def test_memory_of_a_slice_is_given_back_before_its_ids_are_used(monkeypatch):
     for n, (_, ids, _) in enumerate(tokens(pa.array(["a bc", None])), 1):
         assert (ids.tolist(), len(released)) == ([1, 2], n)
     assert released
+
+
+def test_remembered_words_take_little_memory():
+    tokens = words.WordTokens(lambda strings: [words.id_bytes([len(s)]) for s in strings], attached_space=False)
+    texts = pa.array([" ".join(f"word{i}" for i in range(60_000))])
+    tracemalloc.start()
+    try:
+        counts = [int(n[0]) for _, _, n in tokens(texts)]
+        size = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert counts == [60_000]
+    assert size < 60_000 * 50
+
+
+def test_very_long_words_are_encoded_but_not_remembered(monkeypatch):
+    monkeypatch.setattr(words, "REMEMBERED_BYTES", 100)
+    calls = []
+    tokens = words.WordTokens(lambda strings: [words.id_bytes([len(s)]) for s in calls.append(strings) or strings], attached_space=False)
+    for _ in range(2):
+        assert [ids.tolist() for _, ids, _ in tokens(pa.array(["a " + "x" * 500 + " bb"]))] == [[1, 500, 2]]
+    assert calls[1] == ["x" * 500, "bb"]
