@@ -15,6 +15,7 @@ Token ids are kept as 32-bit numbers, those of all words in one array.
 from __future__ import annotations
 
 import gc
+import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import batched
@@ -144,6 +145,8 @@ class PartEncoder:
     """
 
     def __init__(self, tokenizer, attached_space: bool, word_end: str = "</w>", remember: int = REMEMBERED_WORDS):
+        # Spark runs a task on every core already; threads of the tokenizer's own only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.attached = tokenizer, attached_space
         self.pattern = SPACED_PARTS if attached_space else WORD_PARTS
         #: Whether the tokenizer ignores case, so that words can be told apart without it.

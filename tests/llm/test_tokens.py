@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 import tracemalloc
 import zlib
 from types import SimpleNamespace
@@ -305,3 +307,19 @@ def test_very_long_words_are_encoded_but_not_remembered(monkeypatch):
     for _ in range(2):
         assert [ids.tolist() for _, ids, _ in tokens(pa.array(["a " + "x" * 500 + " bb"]))] == [[1, 500, 2]]
     assert calls[1] == ["x" * 500, "bb"]
+
+
+def test_encoding_uses_one_core():
+    """Spark runs a task on each core, so the tokenizer starts no threads of its own."""
+    code = f"""
+import os
+import pyarrow as pa
+from mergewatch.llm import token_files
+texts = pa.array([" ".join(f"{{a}}{{b}}" for b in "abcdefgh") + " \\u65e5" + a for a in "abcdefgh" * 50])
+before = len(os.listdir("/proc/self/task"))
+assert sum(len(ids) for ids, _ in token_files.encoded(texts, {BYTES_JSON!r}, True))
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {name: value for name, value in os.environ.items() if name != "TOKENIZERS_PARALLELISM"}
+    env["PYTHONPATH"] = os.pathsep.join(sys.path)
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout.split() == ["0"]
