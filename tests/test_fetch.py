@@ -83,6 +83,14 @@ def test_a_step_plans_reviews_only_once_all_lists_are_complete(spark, scratch):
     assert found == [("repos",)] * 3 + [("pulls",)] * 3 + [("reviews", "status"), ("reviews",)]
 
 
+def test_merged_prs_are_gathered_once_for_all_steps(spark, scratch, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(fetch, "merged_prs", lambda *pages, own=fetch.merged_prs: gathered.append(1) or own(*pages))
+    stored = crawl(spark, ["acme"], fake_api(), ResponseStore(spark, f"{scratch}/store"), tasks=2)
+    assert {r.page for r in stored.filter("endpoint = 'reviews'").select("page").distinct().collect()} == {1, 2}
+    assert len(gathered) == 1
+
+
 def test_an_interrupted_crawl_resumes_where_it_stopped(spark, scratch):
     full = crawl(spark, ["acme"], fake_api(), ResponseStore(spark, f"{scratch}/full"), tasks=4)
     store = ResponseStore(spark, f"{scratch}/partial")
@@ -169,3 +177,16 @@ def test_a_transport_is_told_what_is_known_of_each_request(spark):
 
     answers = fetch_pages(requests, transport, 2, context=context).orderBy("page").collect()
     assert [(r.page, r.http_status, r.body) for r in answers] == [(1, 304, "tag-1"), (2, 304, "tag-2"), (3, 304, "none")]
+
+
+def test_a_transport_gets_known_times_as_the_session_shows_them(spark):
+    requests = spark.createDataFrame(
+        [("pulls", "acme", 7, None, None, 1, "/1")],
+        "endpoint string, org_name string, repo_id long, pr_number long, head_sha string, page int, path string",
+    )
+    context = requests.drop("path").withColumn("seen_at", F.lit("2024-03-01 10:00:00").cast("timestamp"))
+
+    def transport(batch):
+        return pd.DataFrame({"http_status": 200, "body": batch["seen_at"].astype(str)})
+
+    assert [r.body for r in fetch_pages(requests, transport, 1, context=context).collect()] == ["2024-03-01 10:00:00"]
